@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eyeledger.plans import marts
+from eyeledger.plans import bookings, marts
 from eyeledger.sources.tables import Landed
 
 
@@ -69,3 +69,94 @@ def sales_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.customers_raw(_landed(spark, data_dir).customers)
+
+
+def store_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.city_mapping(_landed(spark, data_dir).stores)
+
+
+# ------------------------------------------------------------------ bookings and capacity
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.kpi_summary(t.bookings, t.lines, t.customers)
+
+
+def booking_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.booking_trends(t.bookings, t.stores)
+
+
+def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.store_summary(t.bookings, t.lines, t.stores)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.source_mix(_landed(spark, data_dir).bookings)
+
+
+def lead_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.lead_time_distribution(_landed(spark, data_dir).bookings)
+
+
+def cancellation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.cancellation_chains(_landed(spark, data_dir).bookings)
+
+
+def returning_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.returning_clients(_landed(spark, data_dir).bookings)
+
+
+def store_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.store_movement(_landed(spark, data_dir).bookings)
+
+
+def new_store_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.new_store_impact(t.bookings, t.stores)
+
+
+def store_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.store_ramp(t.bookings, t.stores)
+
+
+def format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.format_comparison(t.bookings, t.lines, t.stores)
+
+
+def time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.time_profile(_landed(spark, data_dir).bookings)
+
+
+def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.capacity_utilization(t.bookings, t.stores)
+
+
+def fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.fill_rate(t.bookings, t.stores)
+
+
+def booking_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.booking_velocity(t.bookings, t.stores)
+
+
+def slot_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.slot_outlook(t.bookings, t.stores)
+
+
+def capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.capacity_alerts(t.bookings, t.stores)
+
+
+def city_vs_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.city_vs_network(t.bookings, t.lines, t.stores)
