@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eyeledger.plans import bookings, marts
+from eyeledger.plans import bookings, customers, geo, marketing, marts, products, statistics, strategy
 from eyeledger.sources.tables import Landed
 
 
@@ -160,3 +160,283 @@ def capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_vs_network(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return bookings.city_vs_network(t.bookings, t.lines, t.stores)
+
+
+# ------------------------------------------------------------------ customers
+
+
+def phone_booking_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.phone_booking_links(t.phone_orders, t.bookings)
+
+
+def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.match_rate(t.phone_orders, t.bookings)
+
+
+def exam_aov_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.exam_aov_uplift(t.phone_orders, t.bookings)
+
+
+def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.customer_ltv(t.phone_orders, t.bookings)
+
+
+def booking_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.booking_conversion(t.phone_orders, t.bookings)
+
+
+def winback_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.winback_audiences(t.phone_orders, t.bookings)
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.new_vs_returning(t.bookings, t.lines, t.customers)
+
+
+def demographic_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.demographic_shift(t.lines, t.customers)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(_landed(spark, data_dir).lines)
+
+
+def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.order_frequency(_landed(spark, data_dir).customers)
+
+
+def daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.daily_events(t.bookings, t.customers, t.stores)
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.daily_sales(t.lines, t.stores)
+
+
+# ------------------------------------------------------------------ products
+
+
+def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_ranking(_landed(spark, data_dir).lines)
+
+
+def product_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_velocity(_landed(spark, data_dir).lines)
+
+
+def premium_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return products.premium_share(t.lines, t.stores)
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return products.product_mix(t.lines, t.customers)
+
+
+def ticket_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.ticket_waterfall(_landed(spark, data_dir).lines)
+
+
+def space_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return products.space_productivity(t.lines, t.bookings, t.stores)
+
+
+# ------------------------------------------------------------------ geography
+
+
+def zip_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.zip_points(t.customers, t.zip_centroids)
+
+
+def top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.top_zips(t.customers, t.zip_centroids)
+
+
+def new_zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.new_zip_areas(t.bookings, t.customers)
+
+
+def cross_city_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.cross_city_flow(t.bookings, t.customers, t.stores)
+
+
+def whitespace_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.whitespace_zips(t.customers, t.ad_regions, t.region_cities)
+
+
+def store_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return geo.store_catchment(t.customers, t.zip_centroids, t.stores)
+
+
+# ------------------------------------------------------------------ marketing
+
+
+def nested_region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.nested_region_filter(t.ad_regions, t.region_cities)
+
+
+def spread_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.spread_spend(_landed(spark, data_dir).ad_regions)
+
+
+def ad_spend_monthly_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.ad_spend_monthly_city(t.ad_regions, t.region_cities)
+
+
+def ad_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.ad_efficiency(_landed(spark, data_dir).ad_days)
+
+
+def normalize_regional_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.normalize_regional_spend(t.ad_regions, t.ad_days, t.region_cities)
+
+
+def spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.spend_coverage(t.ad_regions, t.ad_days, t.region_cities)
+
+
+def cpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.cpa(t.ad_regions, t.region_cities, t.bookings, t.stores)
+
+
+def cpa_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.cpa_new_customers(t.ad_regions, t.region_cities, t.bookings, t.lines, t.customers, t.stores)
+
+
+def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.funnel(t.ad_regions, t.region_cities, t.bookings, t.lines, t.stores)
+
+
+def brand_barometer(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.brand_barometer(t.search_terms, t.bookings, t.stores)
+
+
+def brand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.brand_gap(t.search_terms, t.bookings, t.stores)
+
+
+def targeting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return marketing.targeting_accuracy(t.ad_regions, t.region_cities, t.bookings, t.stores)
+
+
+def organic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.organic_health(_landed(spark, data_dir).search_terms)
+
+
+def top_nonbrand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.top_nonbrand_queries(_landed(spark, data_dir).search_terms)
+
+
+# ------------------------------------------------------------------ statistics
+
+
+def pearson_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.pearson_by_city(t.footfall, t.bookings, t.stores)
+
+
+def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.lagged_correlation(t.ad_regions, t.region_cities, t.footfall, t.stores)
+
+
+def differenced_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.differenced_correlation(t.ad_regions, t.region_cities, t.bookings, t.stores)
+
+
+def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.durbin_watson(t.ad_regions, t.region_cities, t.bookings, t.stores)
+
+
+def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.zscore_anomalies(t.bookings, t.stores)
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.seasonal_forecast(t.bookings, t.stores)
+
+
+def client_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return statistics.client_reach_approx(t.bookings, t.lines)
+
+
+def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.order_value_quantiles_approx(_landed(spark, data_dir).lines)
+
+
+# ------------------------------------------------------------------ strategy
+
+
+def scaling_lever(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return strategy.scaling_lever(t.phone_orders, t.bookings, t.ad_days)
+
+
+def cpa_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return strategy.cpa_headroom(t.phone_orders, t.bookings, t.ad_days)
+
+
+def growth_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return strategy.growth_potential(t.bookings, t.lines, t.stores)
+
+
+def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return strategy.city_scorecard(t.bookings, t.lines, t.stores, t.ad_regions, t.region_cities, t.search_terms)
+
+
+# The two cities compared by default: the largest network city and the second one.
+COMPARED_CITIES = ("Brzozowiec", "Czarnolesie")
+
+
+def compare_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strategy.compare_cities(city_scorecard(spark, data_dir), *COMPARED_CITIES)
+
+
+def dip_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strategy.dip_diagnosis(_landed(spark, data_dir).bookings)
+
+
+def action_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    revenue = (
+        bookings.city_vs_network(t.bookings, t.lines, t.stores)
+        .filter("metric = 'revenue'")
+        .selectExpr("city", "value AS revenue_12m")
+    )
+    return strategy.action_items(city_scorecard(spark, data_dir), revenue)
