@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eyeledger.plans import bookings, customers, geo, marketing, marts, products, statistics, strategy
+from eyeledger.plans import (
+    bookings,
+    customers,
+    geo,
+    graph,
+    marketing,
+    marts,
+    products,
+    reviews,
+    statistics,
+    strategy,
+)
+from eyeledger.session import run_folder
 from eyeledger.sources.tables import Landed
 
 
@@ -440,3 +452,58 @@ def action_items(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("city", "value AS revenue_12m")
     )
     return strategy.action_items(city_scorecard(spark, data_dir), revenue)
+
+
+# ------------------------------------------------------------------ graph
+
+
+def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return graph.interaction_edges(t.bookings, t.lines, t.customers)
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = _landed(spark, data_dir)
+    edges = graph.interaction_edges(t.bookings, t.lines, t.customers)
+    state = run_folder(spark, "graph_embeddings")
+    return graph.graph_embeddings(edges, state), edges
+
+
+def graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _embeddings(spark, data_dir)[0]
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors, edges = _embeddings(spark, data_dir)
+    return graph.customer_segments(vectors, edges)
+
+
+def vip_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors, _ = _embeddings(spark, data_dir)
+    return graph.vip_lookalikes(vectors, _landed(spark, data_dir).lines)
+
+
+def store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.store_similarity(_landed(spark, data_dir).bookings)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.product_affinity(_landed(spark, data_dir).lines)
+
+
+# ------------------------------------------------------------------ reviews
+
+
+def store_label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return reviews.store_label_resolution(t.phone_orders, t.reviews, t.stores)
+
+
+def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return reviews.review_summary(t.reviews, t.stores)
+
+
+def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return reviews.complaint_topics(t.reviews, t.stores)

@@ -52,3 +52,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "eyele
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder for intermediate tables that every executor can reach.
+
+    It lives under the checkpoint directory the cluster names. Only a local
+    session without one gets a fresh temporary folder, registered as its
+    checkpoint directory so later calls agree.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="eyeledger-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}"
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder under :func:`shared_folder` for one run."""
+    import uuid
+
+    return shared_folder(spark, f"{name}/{uuid.uuid4().hex}")
