@@ -40,3 +40,28 @@ def month_start(c: str | Column) -> Column:
 def quarter_start(c: str | Column) -> Column:
     """First day of the quarter of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_col(c)), "quarter")
+
+
+# Polish month names (nominative), January to December.
+POLISH_MONTHS = (
+    "styczeń",
+    "luty",
+    "marzec",
+    "kwiecień",
+    "maj",
+    "czerwiec",
+    "lipiec",
+    "sierpień",
+    "wrzesień",
+    "październik",
+    "listopad",
+    "grudzień",
+)
+
+
+def date_from_month_name(year: str | Column, month_name: str | Column, day: str | Column | int = 1) -> Column:
+    """A date from a year, a Polish month name (any case, trimmed) and a day; NULL for an unknown name or day."""
+    names = F.array(*[F.lit(m) for m in POLISH_MONTHS])
+    month = F.array_position(names, F.lower(F.trim(_col(month_name)))).cast("int")
+    d = F.lit(day) if isinstance(day, int) else _col(day)
+    return F.when(month > 0, F.try_make_timestamp_ntz(_col(year), month, d, F.lit(0), F.lit(0), F.lit(0))).cast("date")

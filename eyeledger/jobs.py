@@ -18,12 +18,16 @@ from eyeledger.plans import (
     marketing,
     marts,
     products,
+    exports,
+    refresh,
     reviews,
     statistics,
     strategy,
 )
 from eyeledger.session import run_folder
-from eyeledger.sources.tables import Landed
+from eyeledger.sources.schemas import EXAM_BOOKINGS
+from eyeledger.sources.tables import Landed, stream_table
+from eyeledger.streaming.bookings import KeyedTable, daily_counts_stream, read_counts, upsert_stream
 
 
 def _landed(spark: SparkSession, data_dir: str) -> Landed:
@@ -72,19 +76,31 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.events_raw(_landed(spark, data_dir).bookings)
+    """Land current typed visits as events_raw (partitioned by exam year) and return the landed rows."""
+    return refresh.load_raw_events(_landed(spark, data_dir).bookings, run_folder(spark, "warehouse"))
 
 
 def sales_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.sales_raw(_landed(spark, data_dir).lines)
+    """Land domestic order lines as sales_raw (partitioned by order year) and return the landed rows."""
+    return refresh.load_raw_sales(_landed(spark, data_dir).lines, run_folder(spark, "warehouse"))
 
 
 def customers_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.customers_raw(_landed(spark, data_dir).customers)
+    """Land new and returning customer rows as customers_raw and return the landed rows."""
+    return refresh.load_raw_customers(_landed(spark, data_dir).customers, run_folder(spark, "warehouse"))
 
 
 def store_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.city_mapping(_landed(spark, data_dir).stores)
+    """Check the store key, publish city_mapping with an audit row, return the published rows."""
+    return refresh.store_mapping_load(_landed(spark, data_dir).stores, run_folder(spark, "warehouse"))
+
+
+def full_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every mart and raw copy into a fresh warehouse folder; return the audit rows."""
+    t = _landed(spark, data_dir)
+    return refresh.full_mart_refresh(
+        t.bookings, t.lines, t.customers, t.footfall, t.stores, run_folder(spark, "warehouse")
+    )
 
 
 # ------------------------------------------------------------------ bookings and capacity
@@ -507,3 +523,73 @@ def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return reviews.complaint_topics(t.reviews, t.stores)
+
+
+# ------------------------------------------------------------------ exports
+
+
+def city_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON document per store city and return the documents."""
+    t = _landed(spark, data_dir)
+    docs = exports.city_documents(t.bookings, t.lines, t.customers, t.footfall, t.stores, t.ad_regions, t.region_cities)
+    out = run_folder(spark, "city_documents")
+    exports.write_city_documents(docs, out)
+    return spark.read.text(out).select("city", "value").withColumnRenamed("value", "document")
+
+
+def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the monthly visit report as CSV files per city with display headers; return the exported view."""
+    t = _landed(spark, data_dir)
+    view = exports.labelled(marts.events_monthly(t.bookings, t.stores).filter("city IS NOT NULL"), exports.EVENTS_HEADERS)
+    out = run_folder(spark, "delimited_export")
+    exports.export_delimited(view, out, sep=",")
+    return spark.read.option("header", True).option("inferSchema", False).csv(out)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def bookings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the booking export into a current-state table keyed by event_id; return the final table."""
+    root = run_folder(spark, "bookings_stream_upsert")
+    table = KeyedTable(spark, f"{root}/table", EXAM_BOOKINGS, ["event_id"], "exported_at")
+    query = upsert_stream(stream_table(spark, data_dir, "exam_bookings"), table, f"{root}/checkpoint")
+    query.awaitTermination()
+    return table.read()
+
+
+def daily_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the booking export into corrected daily visit counts per store; return the final counts."""
+    root = run_folder(spark, "daily_events_stream")
+    state = KeyedTable(spark, f"{root}/state", EXAM_BOOKINGS, ["event_id"], "exported_at")
+    query = daily_counts_stream(
+        stream_table(spark, data_dir, "exam_bookings"),
+        state,
+        _landed(spark, data_dir).stores,
+        f"{root}/counts",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_counts(spark, f"{root}/counts")
+
+
+# ------------------------------------------------------------------ levels, grains and matrices
+
+
+def booking_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.booking_rollup(t.bookings, t.stores)
+
+
+def time_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.time_drilldown(_landed(spark, data_dir).bookings)
+
+
+def trailing_booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.trailing_booking_totals(t.bookings, t.stores)
+
+
+def age_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.age_city_matrix(t.lines, t.customers, t.stores)

@@ -734,3 +734,83 @@ def city_vs_network(
         .withColumn("index", safe_div("value", "network_mean"))
     )
 
+
+
+# ------------------------------------------------------------------ levels and grains
+
+
+def booking_rollup(
+    bookings: DataFrame,
+    stores: DataFrame,
+    since: date = DEFAULTS.since,
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+) -> DataFrame:
+    """Monthly visits and done rate per store, market area and network in one table (one aggregation)."""
+    from eyeledger.functions import div_half_even
+
+    v = store_visits(bookings, stores, exclude, since=since)
+    rolled = v.rollup("month", "area", "pos").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        _count_if(F.col("status_post") == "done").alias("done"),
+        F.grouping_id().alias("_g"),
+    )
+    # grouping_id bits: month=4, area=2, pos=1. 0 = store, 1 = area, 3 = network, 7 = grand total (dropped).
+    return rolled.filter(F.col("_g").isin(0, 1, 3)).select(
+        F.when(F.col("_g") == 0, "store").when(F.col("_g") == 1, "area").otherwise("network").alias("level"),
+        "area",
+        "pos",
+        "month",
+        "bookings",
+        "done",
+        div_half_even("done", "bookings", 4).alias("done_rate"),
+    )
+
+
+# Calendar grains of the drill-down, coarse to fine.
+GRAINS = ("year", "quarter", "month", "day")
+
+
+def time_drilldown(bookings: DataFrame, exclude: Sequence[str] = DEFAULTS.excluded_stores) -> DataFrame:
+    """Visits, done visits and distinct clients per year, quarter, month and day, each from the facts."""
+    v = visits(bookings, exclude=exclude, keep_null_pos=True)
+    starts = F.array(
+        *[
+            F.struct(F.lit(g).alias("grain"), (F.col("exam_date") if g == "day" else F.trunc("exam_date", g)).alias("period_start"))
+            for g in GRAINS
+        ]
+    )
+    long = v.select(F.explode(starts).alias("p"), "status_post", "client_id").select("p.*", "status_post", "client_id")
+    return long.groupBy("grain", "period_start").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        _count_if(F.col("status_post") == "done").alias("done"),
+        F.count_distinct(F.when(known_client("client_id"), F.col("client_id"))).alias("clients"),
+    )
+
+
+def trailing_booking_totals(
+    bookings: DataFrame,
+    stores: DataFrame,
+    windows: Sequence[int] = (7, 14, 30),
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+) -> DataFrame:
+    """Per store and calendar day, bookings registered in the trailing 7, 14 and 30 days (missing days count 0)."""
+    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("pos"))
+    daily = (
+        current_bookings(bookings)
+        .filter(is_blank("slot_type"))
+        .withColumn("day", parse_date("registration_date"))
+        .filter(F.col("day").isNotNull())
+        .join(dim, "pos", "inner")
+        .groupBy("pos", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    spans = daily.groupBy("pos").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    spine = spans.select("pos", F.explode(F.sequence("_first", "_last")).alias("day"))
+    dense = spine.join(daily, ["pos", "day"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    # The spine has one row per day, so a frame of k rows is a window of k calendar days.
+    by_day = Window.partitionBy("pos").orderBy("day")
+    return dense.select(
+        "pos",
+        "day",
+        *[F.sum("n").over(by_day.rowsBetween(1 - k, 0)).cast("long").alias(f"reg_{k}d") for k in windows],
+    )

@@ -372,3 +372,30 @@ def daily_sales(
             _count_if(F.col("is_glasses") == 1).alias("glasses_lines"),
         )
     )
+
+
+def age_city_matrix(
+    lines: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    since: date = DEFAULTS.since,
+    exclude_teams: Sequence[str] = DEFAULTS.excluded_teams,
+) -> DataFrame:
+    """Glasses revenue per market area and age band, its share of the area, order count and order value."""
+    from eyeledger.functions import cents, div_half_even
+    from eyeledger.plans.marts import sales_demographics
+
+    rows = sales_demographics(lines, customers, stores, since, exclude_teams)
+    areas = stores.select(F.col("pos_code").alias("pos"), "area")
+    cells = rows.join(areas, "pos", "inner").groupBy("area", "age_group").agg(
+        F.sum("total_revenue").alias("revenue"), F.sum("orders").alias("orders")
+    )
+    area_total = F.sum("revenue").over(Window.partitionBy("area"))
+    return cells.select(
+        "area",
+        "age_group",
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(div_half_even(cents("revenue") * 100, cents(area_total), 1), F.lit(0.0)).alias("pct_of_area"),
+        F.col("orders").cast("long").alias("orders"),
+        div_half_even(cents("revenue"), "orders", 2, num_places=2).alias("aov"),
+    )

@@ -82,3 +82,22 @@ class Landed:
     @property
     def zip_centroids(self) -> DataFrame:
         return self.table("zip_centroids")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is streamed from its parent folder filtered to its
+    name, since a stream source must be a folder.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(LANDED[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

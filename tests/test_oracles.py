@@ -3,7 +3,7 @@
 import pytest
 
 from eyeledger import jobs
-from eyeledger.plans import marts_sql
+from eyeledger.plans import bookings_sql, marts_sql
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -18,6 +18,28 @@ CASES = {
     "bookings_raw_load": (jobs.bookings_raw_load, marts_sql.BOOKINGS_RAW_LOAD),
     "sales_raw_load": (jobs.sales_raw_load, marts_sql.SALES_RAW_LOAD),
     "customers_raw_load": (jobs.customers_raw_load, marts_sql.CUSTOMERS_RAW_LOAD),
+    "store_mapping_load": (jobs.store_mapping_load, marts_sql.STORE_MAPPING_LOAD),
+    "kpi_summary": (jobs.kpi_summary, bookings_sql.KPI_SUMMARY),
+    "booking_trends": (jobs.booking_trends, bookings_sql.BOOKING_TRENDS),
+    "store_summary": (jobs.store_summary, bookings_sql.STORE_SUMMARY),
+    "source_mix": (jobs.source_mix, bookings_sql.SOURCE_MIX),
+    "lead_time_distribution": (jobs.lead_time_distribution, bookings_sql.LEAD_TIME_DISTRIBUTION),
+    "cancellation_chains": (jobs.cancellation_chains, bookings_sql.CANCELLATION_CHAINS),
+    "returning_clients": (jobs.returning_clients, bookings_sql.RETURNING_CLIENTS),
+    "store_movement": (jobs.store_movement, bookings_sql.STORE_MOVEMENT),
+    "new_store_impact": (jobs.new_store_impact, bookings_sql.NEW_STORE_IMPACT),
+    "store_ramp": (jobs.store_ramp, bookings_sql.STORE_RAMP),
+    "format_comparison": (jobs.format_comparison, bookings_sql.FORMAT_COMPARISON),
+    "time_profile": (jobs.time_profile, bookings_sql.TIME_PROFILE),
+    "capacity_utilization": (jobs.capacity_utilization, bookings_sql.CAPACITY_UTILIZATION),
+    "fill_rate": (jobs.fill_rate, bookings_sql.FILL_RATE),
+    "booking_velocity": (jobs.booking_velocity, bookings_sql.BOOKING_VELOCITY),
+    "slot_outlook": (jobs.slot_outlook, bookings_sql.SLOT_OUTLOOK),
+    "capacity_alerts": (jobs.capacity_alerts, bookings_sql.CAPACITY_ALERTS),
+    "city_vs_network": (jobs.city_vs_network, bookings_sql.CITY_VS_NETWORK),
+    "booking_rollup": (jobs.booking_rollup, bookings_sql.BOOKING_ROLLUP),
+    "time_drilldown": (jobs.time_drilldown, bookings_sql.TIME_DRILLDOWN),
+    "trailing_booking_totals": (jobs.trailing_booking_totals, bookings_sql.TRAILING_BOOKING_TOTALS),
 }
 
 
