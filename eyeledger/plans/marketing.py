@@ -368,8 +368,12 @@ def pearson(x: str | Column, y: str | Column) -> list[Column]:
     sxx = F.sum(xs * xs) - F.sum(xs) * F.sum(xs) / n
     syy = F.sum(ys * ys) - F.sum(ys) * F.sum(ys) / n
     sxy = F.sum(xs * ys) - F.sum(xs) * F.sum(ys) / n
-    r = F.when((n >= 3) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return [n.alias("n"), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")]
+    # Clipped to [-1, 1] against rounding; greatest/least skip NULLs, so clip inside the guard.
+    r = F.when(
+        (n >= 3) & (sxx > 0) & (syy > 0),
+        F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)),
+    )
+    return [n.alias("n"), r.alias("r")]
 
 
 def brand_barometer(

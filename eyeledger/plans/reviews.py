@@ -78,7 +78,7 @@ RELATIVE_DATE = r"^(Edytowano: )?((\d+) )?(\S+) temu$"
 
 def approximate_date(relative: str, scraped: str):
     """Scrape date minus the amount in a Polish 'N units ago' text; NULL when the text fits no unit."""
-    n = F.coalesce(F.nullif(F.regexp_extract(F.col(relative), RELATIVE_DATE, 3), F.lit("")).cast("int"), F.lit(1))
+    n = F.coalesce(F.nullif(F.regexp_extract(F.col(relative), RELATIVE_DATE, 3), F.lit("")).try_cast("int"), F.lit(1))
     unit = F.regexp_extract(F.col(relative), RELATIVE_DATE, 4)
     day = F.col(scraped)
     return (
