@@ -24,9 +24,9 @@ from eyeledger.plans import (
     statistics,
     strategy,
 )
-from eyeledger.session import run_folder
+from eyeledger.session import run_folder, shared_folder
 from eyeledger.sources.schemas import EXAM_BOOKINGS
-from eyeledger.sources.tables import Landed, stream_table
+from eyeledger.sources.tables import Landed, fingerprint, stream_table
 from eyeledger.streaming.bookings import KeyedTable, daily_counts_stream, read_counts, upsert_stream
 
 
@@ -481,7 +481,9 @@ def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def _embeddings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = _landed(spark, data_dir)
     edges = graph.interaction_edges(t.bookings, t.lines, t.customers)
-    state = run_folder(spark, "graph_embeddings")
+    # Keyed by the input files: a rerun over the same inputs resumes from (or reuses) the stored iterations.
+    key = fingerprint(spark, data_dir, ["exam_bookings", "order_lines", "customer_profiles"])
+    state = shared_folder(spark, f"graph_embeddings/{key}")
     return graph.graph_embeddings(edges, state), edges
 
 

@@ -11,15 +11,20 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+# The workbook parser runs in Python workers; ship it by value so workers need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns of the regional ad cost report, as exported.
 AD_REPORT_SCHEMA = StructType(
     [

@@ -101,3 +101,25 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of the files behind some landed tables: paths, sizes and modification times.
+
+    Only file-system metadata is listed (on the driver, no data is read), so
+    a stored intermediate result can be reused exactly while its inputs are
+    unchanged.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(names):
+        p = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = p.getFileSystem(conf)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
