@@ -231,18 +231,25 @@ def seasonal_forecast(
 def client_reach_approx(
     bookings: DataFrame,
     lines: DataFrame,
-    rsd: float = 0.02,
+    lg_config_k: int = 14,
     since: date = DEFAULTS.since,
     exclude: Sequence[str] = DEFAULTS.excluded_stores,
     walk_in: str = DEFAULTS.walk_in_client,
 ) -> DataFrame:
-    """Approximate distinct clients per store code and month across bookings and sales (HyperLogLog++)."""
+    """Approximate distinct clients per store code and month across bookings and sales.
+
+    A DataSketches HLL sketch per group: exact while a group is small (list
+    and set modes), about 1.04 / sqrt(2^k) relative standard error beyond, a
+    fixed-size buffer per group whatever its size, and mergeable, so the
+    sketches could be stored and rolled up to coarser grains.
+    """
     v = visits(bookings, since=since, exclude=exclude, keep_null_pos=False).filter(known_client("client_id", walk_in))
     ids = v.select(F.col("pos"), "month", F.col("client_id").alias("id"))
     s = lines.filter(known_client("client_unique_id", walk_in) & F.col("sale_team").isNotNull()).select(
         F.col("sale_team").alias("pos"), F.trunc("order_date", "month").alias("month"), F.col("client_unique_id").alias("id")
     )
-    return ids.unionByName(s).groupBy("pos", "month").agg(F.approx_count_distinct("id", rsd).alias("clients"))
+    sketches = ids.unionByName(s).groupBy("pos", "month").agg(F.hll_sketch_agg("id", lg_config_k).alias("_sketch"))
+    return sketches.select("pos", "month", F.hll_sketch_estimate("_sketch").alias("clients"))
 
 
 def order_value_quantiles_approx(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
