@@ -69,13 +69,34 @@ def median_from_counts(counts: DataFrame, keys: Sequence[str], value: str, weigh
     )
 
 
-def nearest_rank_from_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str, q: float) -> DataFrame:
-    """Nearest-rank percentile per group: smallest value with at least ``q`` of the weight at or below it."""
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.withColumn("_cum", F.sum(weight).over(w_cum)).withColumn("_total", F.sum(weight).over(w_all))
-    return ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q) - F.lit(1e-9)), F.col(value))).alias("value")
+def exact_nearest_rank(df: DataFrame, value: str, q: float) -> DataFrame:
+    """One row ``(value)``: the smallest value with at least ``q`` of the rows at or below it.
+
+    Two passes over histograms, so no step sorts the rows in one task: a
+    histogram by whole units (``floor(value)``) finds the unit holding the
+    target rank, then only that unit's distinct values are ranked. The
+    single-partition windows see one row per whole unit of the value range
+    and one row per distinct value inside one unit. Meant for amounts such
+    as money, whose distinct values inside one unit are few.
+    """
+    v = F.col(value)
+    n_rows = df.agg(F.count(v).alias("_n"))
+    target = n_rows.select(F.ceil(F.col("_n") * F.lit(q) - F.lit(1e-9)).cast("long").alias("_k"), "_n")
+    units = df.filter(v.isNotNull()).groupBy(F.floor(v).alias("_unit")).agg(F.count(F.lit(1)).alias("_c"))
+    # One row per whole unit: the cumulative count is bounded by the value range, not by the rows.
+    by_unit = Window.orderBy("_unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = with_totals(units.withColumn("_cum", F.sum("_c").over(by_unit)), target).filter(
+        (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
+    ).select("_unit", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"))
+    inside = df.filter(v.isNotNull()).select(v.alias("_v"), F.floor(v).alias("_unit")).join(
+        F.broadcast(located), "_unit", "inner"
+    )
+    values = inside.groupBy("_v", "_r").agg(F.count(F.lit(1)).alias("_c"))
+    by_value = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        values.withColumn("_cum", F.sum("_c").over(by_value))
+        .filter(F.col("_cum") >= F.col("_r"))
+        .agg(F.min("_v").alias(value))
     )
 
 

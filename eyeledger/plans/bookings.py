@@ -69,12 +69,16 @@ def client_kind(customers: DataFrame) -> DataFrame:
 
 
 def with_client_kind(df: DataFrame, key: str, customers: DataFrame) -> DataFrame:
-    """Attach ``kind`` (new, returning, unknown) to rows keyed by a client hash."""
+    """Attach ``kind`` (new, returning, unknown) to rows keyed by a client hash.
+
+    Rows whose key is NULL or empty can match nothing; they bypass the join,
+    so they are not all hashed to one reducer.
+    """
     kinds = client_kind(customers)
-    joined = df.join(kinds, df[key] == kinds["unique_id"], "left").drop("unique_id")
-    return joined.withColumn(
-        "kind", F.when(known_client(key) & F.col("kind").isNotNull(), F.col("kind")).otherwise(F.lit("unknown"))
-    )
+    keyed = df.filter(known_client(key))
+    joined = keyed.join(kinds, keyed[key] == kinds["unique_id"], "left").drop("unique_id")
+    joined = joined.withColumn("kind", F.coalesce(F.col("kind"), F.lit("unknown")))
+    return joined.unionByName(df.filter(~known_client(key)).withColumn("kind", F.lit("unknown")))
 
 
 # ------------------------------------------------------------------ headline figures

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eyeledger.functions import exact_mean, not_blank, pct, safe_div
 from eyeledger.functions.people import phone_key, phone_spellings
 from eyeledger.operators.clean import current_bookings, domestic_stores, known_client, sale_lines, visits
-from eyeledger.operators.measures import change_pct, nearest_rank_from_counts, share_within, with_totals
+from eyeledger.operators.measures import change_pct, exact_nearest_rank, share_within, with_totals
 from eyeledger.plans.bookings import with_client_kind
 from eyeledger.plans.marts import demographic_lines
 from eyeledger.params import DEFAULTS
@@ -113,9 +113,8 @@ def customer_ltv(
 ) -> DataFrame:
     """Lifetime revenue per matched client: mean, top-decile and top-percentile thresholds, revenue per done exam."""
     ltv = client_ltv(phone_orders, bookings)
-    hist = ltv.groupBy("ltv").agg(F.count(F.lit(1)).alias("n")).withColumn("_all", F.lit(0))
-    p90 = nearest_rank_from_counts(hist, ["_all"], "ltv", "n", 0.9).withColumnRenamed("value", "p90")
-    p99 = nearest_rank_from_counts(hist, ["_all"], "ltv", "n", 0.99).withColumnRenamed("value", "p99")
+    p90 = exact_nearest_rank(ltv, "ltv", 0.9).withColumnRenamed("ltv", "p90")
+    p99 = exact_nearest_rank(ltv, "ltv", 0.99).withColumnRenamed("ltv", "p99")
     summary = ltv.agg(
         F.count(F.lit(1)).alias("clients"),
         exact_mean("ltv").alias("mean_ltv"),
@@ -128,8 +127,7 @@ def customer_ltv(
         .join(linked_ids, "client_id", "left_semi")
         .agg(F.count(F.lit(1)).alias("_done"))
     )
-    quantiles = p90.join(p99, "_all").drop("_all")
-    return with_totals(with_totals(summary, quantiles), done).select(
+    return with_totals(with_totals(with_totals(summary, p90), p99), done).select(
         "clients",
         "mean_ltv",
         F.col("p90").cast("double").alias("p90_ltv"),

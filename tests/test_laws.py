@@ -164,3 +164,19 @@ def test_drilldown_years_equal_their_months(spark, sf001):
     )
     bad = years.join(months, "y", "full").filter("bookings <> mb OR done <> md OR mb IS NULL OR bookings IS NULL")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("seed,n,q", [(1, 1, 0.9), (2, 10, 0.9), (3, 57, 0.99), (4, 400, 0.9), (5, 400, 0.5)])
+def test_exact_nearest_rank_matches_sorting(spark, seed, n, q):
+    import random
+    from decimal import Decimal
+
+    from eyeledger.operators.measures import exact_nearest_rank
+
+    rng = random.Random(seed)
+    # Made-up amounts with repeats, spread over many whole units and within a unit.
+    values = [Decimal(rng.choice([rng.randint(0, 300000), rng.randint(100, 130)])) / 100 for _ in range(n)]
+    df = spark.createDataFrame([(v,) for v in values], "ltv decimal(18,2)")
+    got = exact_nearest_rank(df, "ltv", q).first()["ltv"]
+    ordered = sorted(values)
+    assert got == ordered[math.ceil(q * n - 1e-9) - 1]
