@@ -59,6 +59,22 @@ def read_ad_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8"
+) -> DataFrame:
+    """A delimited export with a header row, read with a declared schema (never inferred)."""
+    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    if encoding.upper() != "UTF-8":
+        # Non-UTF-8 charsets are decoded per file, not per line split.
+        reader = reader.option("multiLine", True)
+    return reader.schema(schema).csv(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """JSON files (one document per file, or one per line) with a declared schema."""
+    return spark.read.option("multiLine", multi_line).schema(schema).json(path)
+
+
 CELL_SCHEMA = "path string, sheet string, row int, col int, value string"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
