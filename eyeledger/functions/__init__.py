@@ -15,6 +15,7 @@ from eyeledger.functions.numbers import (
     div_half_even,
     div_half_up,
     exact_mean,
+    money_sum,
     pct,
     round_half_even,
     round_half_up,
@@ -30,6 +31,7 @@ __all__ = [
     "div_half_even",
     "div_half_up",
     "exact_mean",
+    "money_sum",
     "fold_polish",
     "is_blank",
     "month_start",

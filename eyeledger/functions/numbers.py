@@ -81,6 +81,11 @@ def div_half_up(num: str | Column, den: str | Column, places: int, num_places: i
     return F.when(d.isNotNull() & (d != 0), sign * q / F.lit(float(10**places)))
 
 
+def money_sum(c: str | Column) -> Column:
+    """Sum of amounts already rounded to hundredths, added as decimals: exact and independent of row order."""
+    return F.sum(_col(c).cast("decimal(18,2)")).cast("double")
+
+
 def exact_mean(c: str | Column) -> Column:
     """Mean of a decimal column as a double: exact decimal sum, one division."""
     col = _col(c)

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import exact_mean, fold_polish, pct, round_half_even, safe_div
+from eyeledger.functions import exact_mean, fold_polish, money_sum, pct, round_half_even, safe_div
 from eyeledger.operators.clean import domestic_stores, sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, month_floor, rank_top, trailing_months, with_totals
 from eyeledger.plans.bookings import with_client_kind
@@ -153,10 +153,12 @@ def normalize_regional_spend(ad_regions: DataFrame, ad_days: DataFrame, region_c
         nested_region_filter(ad_regions, region_cities)
         .filter(F.col("month").isNotNull())
         .groupBy("platform", "region", "month")
-        .agg(F.sum("spend").cast("double").alias("regional_spend"))
+        .agg(F.sum("spend").alias("_regional"))
+        .withColumn("regional_spend", F.col("_regional").cast("double"))
     )
     by_pm = Window.partitionBy("platform", "month")
-    with_sum = regional.withColumn("_regional_total", F.sum("regional_spend").over(by_pm))
+    # Totals of decimal amounts: exact, so the factor does not depend on row order.
+    with_sum = regional.withColumn("_regional_total", F.sum("_regional").over(by_pm).cast("double"))
     joined = with_sum.join(account_cost(ad_days), ["platform", "month"], "left")
     return joined.select(
         "platform",
@@ -228,7 +230,7 @@ def cpa(
     )
     rolled = (
         monthly.rollup("city", "month")
-        .agg(F.sum("bookings").alias("bookings"), F.sum("spend").alias("spend"), F.grouping_id().alias("_g"))
+        .agg(F.sum("bookings").alias("bookings"), money_sum("spend").alias("spend"), F.grouping_id().alias("_g"))
         .filter(F.col("_g") < 3)
     )
     return rolled.select(
@@ -252,7 +254,7 @@ def cpa_new_customers(
         ad_spend_monthly_city(ad_regions, region_cities, as_of)
         .filter((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end)))
         .groupBy("city")
-        .agg(F.sum("total_spend").alias("spend"))
+        .agg(money_sum("total_spend").alias("spend"))
     )
     dim = store_city_dim(stores, exclude)
     v = with_client_kind(visits(bookings, since=start, until=end).join(dim, "pos", "inner"), "client_id", customers)
@@ -434,10 +436,10 @@ def targeting_accuracy(
     exclude: Sequence[str] = DEFAULTS.excluded_stores,
 ) -> DataFrame:
     """Each city's share of mapped ad spend against its share of visits."""
-    spend = ad_spend_monthly_city(ad_regions, region_cities, as_of).groupBy("city").agg(F.sum("total_spend").alias("_spend"))
+    spend = ad_spend_monthly_city(ad_regions, region_cities, as_of).groupBy("city").agg(money_sum("total_spend").alias("_spend"))
     vis = city_monthly_visits(bookings, stores, since, exclude).groupBy("city").agg(F.sum("bookings").alias("_visits"))
     both = spend.join(vis, "city", "full").fillna(0, ["_spend", "_visits"])
-    totals = both.agg(F.sum("_spend").alias("_all_spend"), F.sum("_visits").alias("_all_visits"))
+    totals = both.agg(money_sum("_spend").alias("_all_spend"), F.sum("_visits").alias("_all_visits"))
     return with_totals(both, totals).select(
         "city",
         pct("_spend", "_all_spend", 0.0).alias("spend_share"),

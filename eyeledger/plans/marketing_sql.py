@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the advertising and search analyses."""
 
 from eyeledger.plans.customers_sql import KINDS, kind_of
-from eyeledger.plans.sqlparts import LINES, VISITS
+from eyeledger.plans.sqlparts import LINES, VISITS, money_sum
 
 CUR = "BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'"
 SPREAD_MONTHS = "(VALUES (DATE '2026-01-01'), (DATE '2026-02-01'), (DATE '2026-03-01')) m(month)"
@@ -65,10 +65,10 @@ FROM a LEFT JOIN a p ON p.platform = a.platform AND p.campaign_id = a.campaign_i
 
 NORMALIZE_REGIONAL_SPEND = f"""
 WITH nr AS ({NESTED_REGION_FILTER}),
-reg AS (SELECT platform, region, month, CAST(sum(spend) AS DOUBLE) AS regional_spend FROM nr WHERE month IS NOT NULL
-        GROUP BY 1, 2, 3),
+reg AS (SELECT platform, region, month, sum(spend) AS dec, CAST(sum(spend) AS DOUBLE) AS regional_spend FROM nr
+        WHERE month IS NOT NULL GROUP BY 1, 2, 3),
 {ACCOUNT_COST},
-tot AS (SELECT platform, month, sum(regional_spend) AS t FROM reg GROUP BY 1, 2),
+tot AS (SELECT platform, month, CAST(sum(dec) AS DOUBLE) AS t FROM reg GROUP BY 1, 2),
 f AS (SELECT reg.platform, reg.region, reg.month, reg.regional_spend,
         CASE WHEN tot.t <> 0 THEN acc.account_cost / tot.t END AS factor
       FROM reg JOIN tot ON tot.platform = reg.platform AND tot.month = reg.month
@@ -98,14 +98,15 @@ CPA = f"""
 WITH {VISITS}, sp AS ({AD_SPEND_MONTHLY_CITY}), {CITY_VISITS},
 m AS (SELECT vb.city, vb.month, vb.bookings, coalesce(sp.total_spend, 0.0) AS spend FROM vb
       LEFT JOIN sp ON sp.city = vb.city AND sp.month = vb.month),
-u AS (SELECT city, month, bookings, spend FROM m UNION ALL SELECT city, NULL, sum(bookings), sum(spend) FROM m GROUP BY city)
+u AS (SELECT city, month, bookings, spend FROM m UNION ALL SELECT city, NULL, sum(bookings), {money_sum('spend')} FROM m GROUP BY city)
 SELECT city, month, CAST(bookings AS BIGINT) AS bookings, spend, CASE WHEN bookings <> 0 THEN spend / bookings END AS cpa FROM u
 """
 
 CPA_NEW_CUSTOMERS = f"""
 WITH {VISITS}, {LINES}, {KINDS}, sp AS ({AD_SPEND_MONTHLY_CITY}),
 dim AS (SELECT pos_code AS pos, city FROM store_directory WHERE pos_code <> 'KVX'),
-s AS (SELECT city, sum(total_spend) AS spend FROM sp WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01' GROUP BY 1),
+s AS (SELECT city, {money_sum('total_spend')} AS spend FROM sp WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01'
+      GROUP BY 1),
 v AS (SELECT d.city, count(*) FILTER (WHERE {kind_of('vis.client_id')} = 'new') AS nb FROM vis JOIN dim d ON vis.pos = d.pos
       LEFT JOIN kinds k ON vis.client_id = k.unique_id WHERE vis.exam_date {CUR} GROUP BY 1),
 a AS (SELECT d.city, CAST(sum(l.product_price_gross_in_pln) AS DOUBLE) / NULLIF(count(l.product_price_gross_in_pln), 0) AS new_aov
@@ -154,10 +155,16 @@ BRAND_CLICKS = f"""bc AS (
 
 
 def corr_of(x: str, y: str) -> str:
+    """Sample Pearson r of complete pairs from sums; NULL under 3 pairs or for a constant series."""
     both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xs, ys = f"(CASE WHEN {both} THEN {x} END)", f"(CASE WHEN {both} THEN {y} END)"
+    n = f"count({xs})"
+    sxx = f"(sum({xs} * {xs}) - sum({xs}) * sum({xs}) / {n})"
+    syy = f"(sum({ys} * {ys}) - sum({ys}) * sum({ys}) / {n})"
+    sxy = f"(sum({xs} * {ys}) - sum({xs}) * sum({ys}) / {n})"
     return (
-        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 3 AND var_pop(CASE WHEN {both} THEN {x} END) > 0 "
-        f"AND var_pop(CASE WHEN {both} THEN {y} END) > 0 THEN corr({x}, {y}) END"
+        f"CASE WHEN {n} >= 3 AND {sxx} > 0 AND {syy} > 0 "
+        f"THEN least(greatest({sxy} / sqrt({sxx} * {syy}), -1.0), 1.0) END"
     )
 
 
@@ -190,11 +197,11 @@ SELECT city, search_share, booking_share, booking_share - search_share AS gap_pt
 
 TARGETING_ACCURACY = f"""
 WITH {VISITS}, sp AS ({AD_SPEND_MONTHLY_CITY}), {CITY_VISITS},
-s AS (SELECT city, sum(total_spend) AS spend FROM sp GROUP BY 1),
+s AS (SELECT city, {money_sum('total_spend')} AS spend FROM sp GROUP BY 1),
 v AS (SELECT city, sum(bookings) AS visits FROM vb GROUP BY 1),
 j AS (SELECT coalesce(s.city, v.city) AS city, coalesce(s.spend, 0.0) AS spend, coalesce(v.visits, 0) AS visits
       FROM s FULL OUTER JOIN v ON s.city = v.city),
-t AS (SELECT sum(spend) AS ts, sum(visits) AS tv FROM j),
+t AS (SELECT {money_sum('spend')} AS ts, sum(visits) AS tv FROM j),
 r AS (SELECT city, CASE WHEN ts <> 0 THEN 100.0 * spend / ts ELSE 0.0 END AS spend_share,
         CASE WHEN tv <> 0 THEN 100.0 * visits / tv ELSE 0.0 END AS booking_share FROM j, t)
 SELECT city, spend_share, booking_share, spend_share - booking_share AS diff_pts FROM r

@@ -69,6 +69,11 @@ def cents(x: str) -> str:
     return f"CAST(({x}) * 100 AS BIGINT)"
 
 
+def money_sum(x: str) -> str:
+    """Sum of cent-rounded amounts as decimals, returned as DOUBLE."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(18,2))) AS DOUBLE)"
+
+
 def exact_mean(x: str) -> str:
     """Decimal mean as DOUBLE: exact sum, one division."""
     return f"(CAST(sum({x}) AS DOUBLE) / count({x}))"

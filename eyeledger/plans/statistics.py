@@ -167,9 +167,13 @@ def zscore_anomalies(
     """Months whose visit count lies more than ``threshold`` standard deviations from the city's mean."""
     m = city_monthly_visits(bookings, stores, since, exclude)
     by_city = Window.partitionBy("city")
+    x = F.col("bookings").cast("double")
+    n = F.count(x).over(by_city)
+    sx, sxx = F.sum(x).over(by_city), F.sum(x * x).over(by_city)
+    # Sample deviation from sums: exact sums of integer counts, so the result does not depend on row order.
     scored = (
-        m.withColumn("mean", F.avg("bookings").over(by_city))
-        .withColumn("sd", F.stddev_samp("bookings").over(by_city))
+        m.withColumn("mean", sx / n)
+        .withColumn("sd", F.when(n > 1, F.sqrt((sxx - sx * sx / n) / (n - 1))))
         .withColumn("z", F.when(F.col("sd") > 0, (F.col("bookings") - F.col("mean")) / F.col("sd")))
     )
     return scored.filter(F.abs(F.col("z")) > threshold).select(
@@ -196,8 +200,12 @@ def seasonal_forecast(
     series = spine.join(vis, ["city", "month"], "left").select(
         "city", "month", t_of.alias("t"), F.coalesce("bookings", F.lit(0)).cast("double").alias("y")
     )
-    fit = series.groupBy("city").agg(
-        F.regr_slope("y", "t").alias("b"), F.regr_intercept("y", "t").alias("a")
+    t, y = F.col("t").cast("double"), F.col("y")
+    n = F.count(F.lit(1))
+    slope = (n * F.sum(t * y) - F.sum(t) * F.sum(y)) / (n * F.sum(t * t) - F.sum(t) * F.sum(t))
+    # Least squares from sums of integer months and counts: exact sums, order-independent result.
+    fit = series.groupBy("city").agg(slope.alias("b"), F.sum(y).alias("_sy"), F.sum(t).alias("_st"), n.alias("_n")).select(
+        "city", "b", ((F.col("_sy") - F.col("b") * F.col("_st")) / F.col("_n")).alias("a")
     )
     trended = series.join(fit, "city").withColumn("trend", F.col("a") + F.col("b") * F.col("t"))
     factors = (

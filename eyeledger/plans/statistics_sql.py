@@ -35,7 +35,10 @@ p AS (SELECT dx.city, dx.month, dx.dx, dy.dy FROM dx JOIN dy ON dy.city = dx.cit
 
 DURBIN_WATSON = f"""
 WITH {VISITS}, {DIFFERENCED_PAIRS},
-f AS (SELECT city, count(*) AS n, regr_slope(dy, dx) AS b, regr_intercept(dy, dx) AS a FROM p GROUP BY city HAVING count(*) >= 3),
+f0 AS (SELECT city, count(*) AS n, avg(dx) AS mx, avg(dy) AS my,
+         sum(dx * dx) - sum(dx) * sum(dx) / count(*) AS sxx, sum(dx * dy) - sum(dx) * sum(dy) / count(*) AS sxy
+       FROM p GROUP BY city HAVING count(*) >= 3),
+f AS (SELECT city, n, b, my - b * mx AS a FROM (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx END AS b FROM f0)),
 e AS (SELECT p.city, p.month, p.dy - f.a - f.b * p.dx AS e FROM p JOIN f ON f.city = p.city),
 s AS (SELECT city, sum(de * de) AS num, sum(e * e) AS den
       FROM (SELECT *, e - lag(e) OVER (PARTITION BY city ORDER BY month) AS de FROM e) GROUP BY city)
@@ -46,7 +49,10 @@ FROM f LEFT JOIN s ON s.city = f.city
 
 ZSCORE_ANOMALIES = f"""
 WITH {VISITS}, {CITY_VISITS},
-s AS (SELECT *, avg(bookings) OVER (PARTITION BY city) AS mean, stddev_samp(bookings) OVER (PARTITION BY city) AS sd FROM vb)
+w AS (SELECT *, count(*) OVER (PARTITION BY city) AS n,
+        sum(CAST(bookings AS DOUBLE)) OVER (PARTITION BY city) AS sx,
+        sum(CAST(bookings AS DOUBLE) * CAST(bookings AS DOUBLE)) OVER (PARTITION BY city) AS sxx FROM vb),
+s AS (SELECT *, sx / n AS mean, CASE WHEN n > 1 THEN sqrt((sxx - sx * sx / n) / (n - 1)) END AS sd FROM w)
 SELECT city, month, bookings AS visits, mean, sd, (bookings - mean) / sd AS z FROM s
 WHERE sd > 0 AND abs((bookings - mean) / sd) > 2
 """
@@ -58,7 +64,9 @@ spine AS (SELECT c.city, CAST(unnest(generate_series(DATE '2023-01-01', DATE '20
           FROM cities c),
 ser AS (SELECT s.city, s.month, date_diff('month', DATE '2023-01-01', s.month) AS t, CAST(coalesce(vb.bookings, 0) AS DOUBLE) AS y
         FROM spine s LEFT JOIN vb ON vb.city = s.city AND vb.month = s.month),
-fit AS (SELECT city, regr_slope(y, t) AS b, regr_intercept(y, t) AS a FROM ser GROUP BY city),
+sums AS (SELECT city, count(*) AS n, sum(CAST(t AS DOUBLE) * y) AS sty, sum(CAST(t AS DOUBLE)) AS st, sum(y) AS sy,
+         sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE)) AS stt FROM ser GROUP BY city),
+fit AS (SELECT city, b, (sy - b * st) / n AS a FROM (SELECT *, (n * sty - st * sy) / (n * stt - st * st) AS b FROM sums)),
 tr AS (SELECT ser.*, fit.a + fit.b * ser.t AS trend FROM ser JOIN fit ON fit.city = ser.city),
 fac AS (SELECT city, month(month) AS cm, avg(y / trend) AS factor FROM tr WHERE trend > 0 GROUP BY 1, 2),
 fut AS (SELECT f.city, f.a, f.b, CAST(unnest(generate_series(DATE '2026-04-01', DATE '2026-09-01', INTERVAL 1 MONTH)) AS DATE) AS month

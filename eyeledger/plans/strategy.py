@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import exact_mean, pct, safe_div
+from eyeledger.functions import exact_mean, money_sum, pct, safe_div
 from eyeledger.operators.clean import sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, trailing_months, with_totals
 from eyeledger.plans.customers import phone_booking_links
@@ -229,7 +229,7 @@ def city_scorecard(
         ad_spend_monthly_city(ad_regions, region_cities, as_of)
         .filter((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end)))
         .groupBy("city")
-        .agg(F.sum("total_spend").alias("_spend"))
+        .agg(money_sum("total_spend").alias("_spend"))
     )
     clicks = (
         brand_city_clicks(search_terms, stores, brand)

@@ -2,7 +2,7 @@
 
 from eyeledger.plans.customers_sql import PHONE_BOOKING_LINKS
 from eyeledger.plans.marketing_sql import AD_SPEND_MONTHLY_CITY, BRAND_CLICKS
-from eyeledger.plans.sqlparts import LINES, VISITS
+from eyeledger.plans.sqlparts import LINES, VISITS, money_sum
 
 CUR = "BETWEEN DATE '2025-04-01' AND DATE '2026-03-31'"
 PRIOR = "BETWEEN DATE '2024-04-01' AND DATE '2025-03-31'"
@@ -61,7 +61,8 @@ v AS (SELECT d.city, count(*) FILTER (WHERE vis.exam_date {CUR}) AS cur, count(*
 l AS (SELECT d.city, CAST(sum(product_price_gross_in_pln) AS DOUBLE) / NULLIF(count(product_price_gross_in_pln), 0) AS aov,
         count(*) FILTER (WHERE product_construction = 'Asfera') AS asf, count(*) FILTER (WHERE product_construction = 'Sfera') AS sf
       FROM lines JOIN dim d ON lines.sale_team = d.pos WHERE lines.is_glasses = 1 AND lines.order_date {CUR} GROUP BY 1),
-s AS (SELECT city, sum(total_spend) AS spend FROM sp WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01' GROUP BY 1),
+s AS (SELECT city, {money_sum('total_spend')} AS spend FROM sp WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01'
+      GROUP BY 1),
 c AS (SELECT city, sum(brand_clicks) AS clicks FROM bc WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01' GROUP BY 1),
 w AS (SELECT cities.city, CAST(coalesce(v.cur, 0) AS DOUBLE) AS bookings,
         CASE WHEN coalesce(v.pri, 0) <> 0 THEN 100.0 * (coalesce(v.cur, 0) - v.pri) / v.pri END AS growth_pct, l.aov,
