@@ -32,11 +32,29 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str) -> D
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+# Marker columns of inputs that were cleaned once and stored (see ``stage_current_bookings``):
+# the cleaning steps pass such inputs through instead of deduplicating them again.
+CURRENT_MARK = "_current"
+DISTINCT_MARK = "_distinct_line"
+
+
 def current_bookings(bookings: DataFrame) -> DataFrame:
     """The latest export of every booking (identical repeats collapse with it)."""
+    if CURRENT_MARK in bookings.columns:
+        return bookings.drop(CURRENT_MARK)
     return latest_per_key(bookings, "event_id", "exported_at")
 
 
+def stage_current_bookings(bookings: DataFrame) -> DataFrame:
+    """Current bookings with the marker that lets later steps skip the deduplication."""
+    return current_bookings(bookings).withColumn(CURRENT_MARK, F.lit(True))
+
+
+def stage_distinct_lines(lines: DataFrame) -> DataFrame:
+    """Distinct order lines with the marker that lets later steps skip the distinct."""
+    return lines.distinct().withColumn(DISTINCT_MARK, F.lit(True))
+
+
 def exclude_values(c: str | Column, values: Sequence[str], keep_null: bool) -> Column:
     """Predicate removing listed codes; NULL codes are kept or dropped on request."""
     col = F.col(c) if isinstance(c, str) else c
@@ -96,7 +114,8 @@ def sale_lines(
     if exclude_teams or not keep_null_team:
         out = out.filter(exclude_values("sale_team", list(exclude_teams), keep_null_team))
     # Filters first so they reach the Parquet scan; the distinct then shuffles fewer rows.
-    return out.distinct().withColumn("month", month_start("order_date"))
+    out = out.drop(DISTINCT_MARK) if DISTINCT_MARK in out.columns else out.distinct()
+    return out.withColumn("month", month_start("order_date"))
 
 
 def known_client(c: str | Column, walk_in: str | None = None) -> Column:

@@ -26,7 +26,7 @@ from eyeledger.functions import (
     quarter_start,
     round_half_up,
 )
-from eyeledger.operators.clean import exclude_values, known_client, sale_lines, visits
+from eyeledger.operators.clean import DISTINCT_MARK, known_client, sale_lines, visits
 from eyeledger.operators.lookup import with_city
 from eyeledger.params import DEFAULTS
 
@@ -369,15 +369,13 @@ def sales_raw(
     exclude_teams: Sequence[str] = DEFAULTS.excluded_teams,
 ) -> DataFrame:
     """Distinct order lines of the domestic teams dated ``first_year``..``last_year``, all 27 columns."""
-    return (
-        lines.filter(
-            (F.col("order_date") >= F.lit(date(first_year, 1, 1)))
-            & (F.col("order_date") < F.lit(date(last_year + 1, 1, 1)))
-            & exclude_values("sale_team", list(exclude_teams), keep_null=False)
-        )
-        .distinct()
-        .select(*lines.columns)
-    )
+    return sale_lines(
+        lines,
+        since=date(first_year, 1, 1),
+        until=date(last_year + 1, 1, 1),
+        exclude_teams=exclude_teams,
+        keep_null_team=False,
+    ).select(*[c for c in lines.columns if c != DISTINCT_MARK])
 
 
 def customers_raw(customers: DataFrame) -> DataFrame:
