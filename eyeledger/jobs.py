@@ -111,6 +111,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.kpi_summary(t.bookings, t.lines, t.customers)
 
 
+def kpi_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return bookings.kpi_by_city(t.bookings, t.lines, t.customers, t.stores)
+
+
 def booking_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return bookings.booking_trends(t.bookings, t.stores)

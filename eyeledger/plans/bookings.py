@@ -111,10 +111,17 @@ def kpi_summary(
                 _count_if(inside & glasses & F.col("product_construction").isin("Asfera", "Sfera")),
             ).alias(f"premium_share_{tag}"),
         ]
-    line_totals = s.agg(*metrics_lines)
     v = with_client_kind(
         visits(bookings, since=pri_start, until=cur_end, exclude=exclude, keep_null_pos=False), "client_id", customers
     )
+    return _kpi_rows(s, v, metrics_lines, as_of, [])
+
+
+def _kpi_rows(s: DataFrame, v: DataFrame, metrics_lines: list[Column], as_of: date, keys: Sequence[str]) -> DataFrame:
+    """Headline metric rows ``(keys..., metric, current, prior, change_pct)`` from prepared lines and visits."""
+    cur_start, cur_end = trailing_months(as_of, 12)
+    pri_start, pri_end = trailing_months(as_of, 12, back=1)
+    line_totals = s.groupBy(*keys).agg(*metrics_lines)
     metrics_visits = []
     for tag, start, end in (("current", cur_start, cur_end), ("prior", pri_start, pri_end)):
         inside = _in_range("exam_date", start, end)
@@ -124,7 +131,7 @@ def kpi_summary(
             F.count_distinct(F.when(inside & is_new, F.col("client_id"))).cast("double").alias(f"new_clients_{tag}"),
             pct(_count_if(inside & is_new), _count_if(inside)).alias(f"new_share_{tag}"),
         ]
-    visit_totals = v.agg(*metrics_visits)
+    visit_totals = v.groupBy(*keys).agg(*metrics_visits)
 
     def as_rows(totals: DataFrame, names: Sequence[str]) -> DataFrame:
         stacked = F.explode(
@@ -139,12 +146,49 @@ def kpi_summary(
                 ]
             )
         )
-        return totals.select(stacked.alias("m")).select("m.*")
+        return totals.select(*keys, stacked.alias("m")).select(*keys, "m.*")
 
     rows = as_rows(line_totals, ["revenue", "aov", "premium_share"]).unionByName(
         as_rows(visit_totals, ["bookings", "new_clients", "new_share"])
     )
-    return rows.select("metric", "current", "prior", change_pct("current", "prior").alias("change_pct"))
+    return rows.select(*keys, "metric", "current", "prior", change_pct("current", "prior").alias("change_pct"))
+
+
+def kpi_by_city(
+    bookings: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    as_of: date = DEFAULTS.as_of,
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+) -> DataFrame:
+    """The headline figures of ``kpi_summary`` for every store city at once.
+
+    The city is a grouping key, not a filter: one pass over the facts gives
+    every city's figures, each equal to the network figures computed on that
+    city's facts alone.
+    """
+    cur_start, cur_end = trailing_months(as_of, 12)
+    pri_start, pri_end = trailing_months(as_of, 12, back=1)
+    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("pos"), "city")
+    s = sale_lines(lines, since=pri_start, until=cur_end)
+    s = s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner")
+    price = F.col(PRICE)
+    glasses = F.col("is_glasses") == 1
+    metrics_lines = []
+    for tag, start, end in (("current", cur_start, cur_end), ("prior", pri_start, pri_end)):
+        inside = _in_range("order_date", start, end)
+        metrics_lines += [
+            F.sum(F.when(inside, price)).cast("double").alias(f"revenue_{tag}"),
+            (F.sum(F.when(inside & glasses, price)).cast("double") / _count_if(inside & glasses)).alias(f"aov_{tag}"),
+            pct(
+                _count_if(inside & glasses & (F.col("product_construction") == "Asfera")),
+                _count_if(inside & glasses & F.col("product_construction").isin("Asfera", "Sfera")),
+            ).alias(f"premium_share_{tag}"),
+        ]
+    v = visits(bookings, since=pri_start, until=cur_end).join(dim, "pos", "inner")
+    v = with_client_kind(v, "client_id", customers)
+    return _kpi_rows(s, v, metrics_lines, as_of, ["city"])
 
 
 # ------------------------------------------------------------------ trends and store cards

@@ -345,3 +345,50 @@ SELECT pos, day,
   CAST(sum(n) OVER (PARTITION BY pos ORDER BY day RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS reg_30d
 FROM dense
 """
+
+KPI_BY_CITY = f"""
+WITH {VISITS}, {LINES},
+kinds AS (SELECT unique_id, max(CASE WHEN customer_type = 'NOWY' THEN 1 ELSE 0 END) AS is_new
+          FROM customer_profiles GROUP BY unique_id),
+dim AS (SELECT pos_code, city FROM store_directory WHERE pos_code <> 'KVX'),
+v AS (SELECT d.city, vis.exam_date, vis.client_id,
+             coalesce(vis.client_id IS NOT NULL AND vis.client_id <> '' AND k.is_new = 1, false) AS new_client
+      FROM vis JOIN dim d ON vis.pos = d.pos_code LEFT JOIN kinds k ON vis.client_id = k.unique_id
+      WHERE vis.exam_date BETWEEN DATE '2024-04-01' AND DATE '2026-03-31'),
+l AS (SELECT d.city, lines.* FROM lines JOIN dim d ON lines.sale_team = d.pos_code
+      WHERE lines.order_date BETWEEN DATE '2024-04-01' AND DATE '2026-03-31'),
+lm AS (SELECT city,
+    CAST(sum(product_price_gross_in_pln) FILTER (WHERE order_date {CUR}) AS DOUBLE) AS revenue_c,
+    CAST(sum(product_price_gross_in_pln) FILTER (WHERE order_date {PRIOR}) AS DOUBLE) AS revenue_p,
+    CAST(sum(product_price_gross_in_pln) FILTER (WHERE order_date {CUR} AND is_glasses = 1) AS DOUBLE)
+      / NULLIF(count(*) FILTER (WHERE order_date {CUR} AND is_glasses = 1), 0) AS aov_c,
+    CAST(sum(product_price_gross_in_pln) FILTER (WHERE order_date {PRIOR} AND is_glasses = 1) AS DOUBLE)
+      / NULLIF(count(*) FILTER (WHERE order_date {PRIOR} AND is_glasses = 1), 0) AS aov_p,
+    100.0 * count(*) FILTER (WHERE order_date {CUR} AND is_glasses = 1 AND product_construction = 'Asfera')
+      / NULLIF(count(*) FILTER (WHERE order_date {CUR} AND is_glasses = 1 AND product_construction IN ('Asfera', 'Sfera')), 0)
+      AS premium_c,
+    100.0 * count(*) FILTER (WHERE order_date {PRIOR} AND is_glasses = 1 AND product_construction = 'Asfera')
+      / NULLIF(count(*) FILTER (WHERE order_date {PRIOR} AND is_glasses = 1 AND product_construction IN ('Asfera', 'Sfera')), 0)
+      AS premium_p
+  FROM l GROUP BY city),
+vm AS (SELECT city,
+    CAST(count(*) FILTER (WHERE exam_date {CUR}) AS DOUBLE) AS bookings_c,
+    CAST(count(*) FILTER (WHERE exam_date {PRIOR}) AS DOUBLE) AS bookings_p,
+    CAST(count(DISTINCT client_id) FILTER (WHERE exam_date {CUR} AND new_client) AS DOUBLE) AS new_clients_c,
+    CAST(count(DISTINCT client_id) FILTER (WHERE exam_date {PRIOR} AND new_client) AS DOUBLE) AS new_clients_p,
+    100.0 * count(*) FILTER (WHERE exam_date {CUR} AND new_client) / NULLIF(count(*) FILTER (WHERE exam_date {CUR}), 0)
+      AS new_share_c,
+    100.0 * count(*) FILTER (WHERE exam_date {PRIOR} AND new_client) / NULLIF(count(*) FILTER (WHERE exam_date {PRIOR}), 0)
+      AS new_share_p
+  FROM v GROUP BY city),
+r AS (
+  SELECT city, 'revenue' AS metric, revenue_c AS cur, revenue_p AS pri FROM lm
+  UNION ALL SELECT city, 'aov', aov_c, aov_p FROM lm
+  UNION ALL SELECT city, 'premium_share', premium_c, premium_p FROM lm
+  UNION ALL SELECT city, 'bookings', bookings_c, bookings_p FROM vm
+  UNION ALL SELECT city, 'new_clients', new_clients_c, new_clients_p FROM vm
+  UNION ALL SELECT city, 'new_share', new_share_c, new_share_p FROM vm)
+SELECT city, metric, cur AS "current", pri AS prior,
+  CASE WHEN pri IS NOT NULL AND pri <> 0 THEN 100.0 * (cur - pri) / pri END AS change_pct
+FROM r
+"""

@@ -180,3 +180,24 @@ def test_exact_nearest_rank_matches_sorting(spark, seed, n, q):
     got = exact_nearest_rank(df, "ltv", q).first()["ltv"]
     ordered = sorted(values)
     assert got == ordered[math.ceil(q * n - 1e-9) - 1]
+
+
+def test_city_figures_equal_network_figures_on_that_citys_facts(spark, sf001):
+    from eyeledger.plans import bookings
+    from eyeledger.sources.tables import Landed
+
+    t = Landed(spark, sf001)
+    by_city = {(r["city"], r["metric"]): r for r in jobs.kpi_by_city(spark, sf001).collect()}
+    for city in ("Brzozowiec", "Grabin"):
+        codes = t.stores.filter(F.col("city") == city).select("pos_code")
+        scoped_bookings = t.bookings.join(codes.withColumnRenamed("pos_code", "pos"), "pos", "left_semi")
+        scoped_lines = t.lines.join(codes.withColumnRenamed("pos_code", "sale_team"), "sale_team", "left_semi")
+        network = bookings.kpi_summary(scoped_bookings, scoped_lines, t.customers).collect()
+        assert network
+        for r in network:
+            got = by_city[(city, r["metric"])]
+            for col in ("current", "prior", "change_pct"):
+                if r[col] is None:
+                    assert got[col] is None, (city, r["metric"], col)
+                else:
+                    assert got[col] == pytest.approx(r[col], rel=1e-9), (city, r["metric"], col)

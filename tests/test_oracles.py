@@ -31,6 +31,7 @@ CASES = {
     "customers_raw_load": (jobs.customers_raw_load, marts_sql.CUSTOMERS_RAW_LOAD),
     "store_mapping_load": (jobs.store_mapping_load, marts_sql.STORE_MAPPING_LOAD),
     "kpi_summary": (jobs.kpi_summary, bookings_sql.KPI_SUMMARY),
+    "kpi_by_city": (jobs.kpi_by_city, bookings_sql.KPI_BY_CITY),
     "booking_trends": (jobs.booking_trends, bookings_sql.BOOKING_TRENDS),
     "store_summary": (jobs.store_summary, bookings_sql.STORE_SUMMARY),
     "source_mix": (jobs.source_mix, bookings_sql.SOURCE_MIX),
