@@ -17,16 +17,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import is_blank, month_start, parse_date, parse_timestamp, pct, safe_div
+from eyeledger.functions import is_blank, parse_date, parse_timestamp, pct, safe_div
 from eyeledger.operators.clean import (
     current_bookings,
     domestic_stores,
-    exclude_values,
     known_client,
     sale_lines,
     visits,
 )
-from eyeledger.operators.lookup import with_store_attr
 from eyeledger.operators.measures import (
     add_months,
     change_pct,
