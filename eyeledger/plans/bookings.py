@@ -79,6 +79,21 @@ def with_client_kind(df: DataFrame, key: str, customers: DataFrame) -> DataFrame
     return joined.unionByName(df.filter(~known_client(key)).withColumn("kind", F.lit("unknown")))
 
 
+def totals_by_kind(
+    df: DataFrame, key: str, customers: DataFrame, groups: Sequence[str], sums: dict[str, Column]
+) -> DataFrame:
+    """Additive measures per ``groups`` and client kind, pre-aggregated per client before the kind lookup.
+
+    Facts are first summed per (groups, client): map-side combining shrinks
+    the join input to one row per client and group, and a heavy client key
+    (walk-in sales) to one row per group. ``sums`` maps output names to
+    additive aggregate expressions (sums and counts).
+    """
+    per_client = df.groupBy(*groups, key).agg(*[expr.alias(name) for name, expr in sums.items()])
+    kinded = with_client_kind(per_client, key, customers)
+    return kinded.groupBy(*groups, "kind").agg(*[F.sum(name).alias(name) for name in sums])
+
+
 # ------------------------------------------------------------------ headline figures
 
 
@@ -109,27 +124,36 @@ def kpi_summary(
                 _count_if(inside & glasses & F.col("product_construction").isin("Asfera", "Sfera")),
             ).alias(f"premium_share_{tag}"),
         ]
-    v = with_client_kind(
-        visits(bookings, since=pri_start, until=cur_end, exclude=exclude, keep_null_pos=False), "client_id", customers
-    )
-    return _kpi_rows(s, v, metrics_lines, as_of, [])
+    v = visits(bookings, since=pri_start, until=cur_end, exclude=exclude, keep_null_pos=False)
+    return _kpi_rows(s, v, customers, metrics_lines, as_of, [])
+
 
+def _kpi_rows(
+    s: DataFrame, v: DataFrame, customers: DataFrame, metrics_lines: list[Column], as_of: date, keys: Sequence[str]
+) -> DataFrame:
+    """Headline metric rows ``(keys..., metric, current, prior, change_pct)`` from prepared lines and visits.
 
-def _kpi_rows(s: DataFrame, v: DataFrame, metrics_lines: list[Column], as_of: date, keys: Sequence[str]) -> DataFrame:
-    """Headline metric rows ``(keys..., metric, current, prior, change_pct)`` from prepared lines and visits."""
+    Visits are counted per client and period first, so the customer-kind
+    lookup joins one row per client instead of one per visit.
+    """
     cur_start, cur_end = trailing_months(as_of, 12)
     pri_start, pri_end = trailing_months(as_of, 12, back=1)
     line_totals = s.groupBy(*keys).agg(*metrics_lines)
+    periods = (("current", cur_start, cur_end), ("prior", pri_start, pri_end))
+    per_client = v.groupBy(*keys, "client_id").agg(
+        *[_count_if(_in_range("exam_date", start, end)).alias(f"_{tag}") for tag, start, end in periods]
+    )
+    kinded = with_client_kind(per_client, "client_id", customers)
+    is_new = F.col("kind") == "new"
     metrics_visits = []
-    for tag, start, end in (("current", cur_start, cur_end), ("prior", pri_start, pri_end)):
-        inside = _in_range("exam_date", start, end)
-        is_new = F.col("kind") == "new"
+    for tag, _, _ in periods:
+        n = F.col(f"_{tag}")
         metrics_visits += [
-            _count_if(inside).cast("double").alias(f"bookings_{tag}"),
-            F.count_distinct(F.when(inside & is_new, F.col("client_id"))).cast("double").alias(f"new_clients_{tag}"),
-            pct(_count_if(inside & is_new), _count_if(inside)).alias(f"new_share_{tag}"),
+            F.coalesce(F.sum(n), F.lit(0)).cast("double").alias(f"bookings_{tag}"),
+            _count_if(is_new & (n > 0)).cast("double").alias(f"new_clients_{tag}"),
+            pct(F.coalesce(F.sum(F.when(is_new, n)), F.lit(0)), F.coalesce(F.sum(n), F.lit(0))).alias(f"new_share_{tag}"),
         ]
-    visit_totals = v.groupBy(*keys).agg(*metrics_visits)
+    visit_totals = kinded.groupBy(*keys).agg(*metrics_visits)
 
     def as_rows(totals: DataFrame, names: Sequence[str]) -> DataFrame:
         stacked = F.explode(
@@ -185,8 +209,7 @@ def kpi_by_city(
             ).alias(f"premium_share_{tag}"),
         ]
     v = visits(bookings, since=pri_start, until=cur_end).join(dim, "pos", "inner")
-    v = with_client_kind(v, "client_id", customers)
-    return _kpi_rows(s, v, metrics_lines, as_of, ["city"])
+    return _kpi_rows(s, v, customers, metrics_lines, as_of, ["city"])
 
 
 # ------------------------------------------------------------------ trends and store cards

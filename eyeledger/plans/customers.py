@@ -20,7 +20,7 @@ from eyeledger.functions import exact_mean, not_blank, pct, safe_div
 from eyeledger.functions.people import phone_key, phone_spellings
 from eyeledger.operators.clean import current_bookings, domestic_stores, known_client, sale_lines, visits
 from eyeledger.operators.measures import change_pct, exact_nearest_rank, share_within, with_totals
-from eyeledger.plans.bookings import with_client_kind
+from eyeledger.plans.bookings import totals_by_kind, with_client_kind
 from eyeledger.plans.marts import demographic_lines
 from eyeledger.params import DEFAULTS
 
@@ -226,16 +226,20 @@ def new_vs_returning(
     exclude_teams: Sequence[str] = DEFAULTS.excluded_teams,
 ) -> DataFrame:
     """Monthly visits, revenue and glasses order value by new, returning and unknown customers."""
-    v = with_client_kind(visits(bookings, since=since, exclude=exclude, keep_null_pos=True), "client_id", customers)
-    vis = v.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("bookings"))
-    s = with_client_kind(
-        sale_lines(lines, since=since, exclude_teams=exclude_teams, keep_null_team=True), "client_unique_id", customers
-    )
+    v = visits(bookings, since=since, exclude=exclude, keep_null_pos=True)
+    vis = totals_by_kind(v, "client_id", customers, ["month"], {"bookings": F.count(F.lit(1))})
+    s = sale_lines(lines, since=since, exclude_teams=exclude_teams, keep_null_team=True)
     glasses = F.col("is_glasses") == 1
-    sal = s.groupBy("month", "kind").agg(
-        F.sum(PRICE).alias("revenue"),
-        F.sum(F.when(glasses, F.col(PRICE))).alias("_g_rev"),
-        _count_if(glasses).alias("_g_lines"),
+    sal = totals_by_kind(
+        s,
+        "client_unique_id",
+        customers,
+        ["month"],
+        {
+            "revenue": F.sum(PRICE),
+            "_g_rev": F.sum(F.when(glasses, F.col(PRICE))),
+            "_g_lines": _count_if(glasses),
+        },
     )
     both = (
         vis.unionByName(sal, allowMissingColumns=True)

@@ -15,10 +15,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import exact_mean, fold_polish, money_sum, pct, round_half_even, safe_div
+from eyeledger.functions import fold_polish, money_sum, pct, round_half_even, safe_div
 from eyeledger.operators.clean import domestic_stores, sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, month_floor, rank_top, trailing_months, with_totals
-from eyeledger.plans.bookings import with_client_kind
+from eyeledger.plans.bookings import totals_by_kind
 from eyeledger.params import DEFAULTS
 
 PRICE = "product_price_gross_in_pln"
@@ -257,11 +257,19 @@ def cpa_new_customers(
         .agg(money_sum("total_spend").alias("spend"))
     )
     dim = store_city_dim(stores, exclude)
-    v = with_client_kind(visits(bookings, since=start, until=end).join(dim, "pos", "inner"), "client_id", customers)
-    vis = v.groupBy("city").agg(_count_if(F.col("kind") == "new").alias("new_bookings"))
+    v = visits(bookings, since=start, until=end).join(dim, "pos", "inner")
+    vis = (
+        totals_by_kind(v, "client_id", customers, ["city"], {"new_bookings": F.count(F.lit(1))})
+        .filter(F.col("kind") == "new")
+        .select("city", "new_bookings")
+    )
     s = sale_lines(lines, since=start, until=end).filter(F.col("is_glasses") == 1)
-    s = with_client_kind(s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner"), "client_unique_id", customers)
-    aov = s.filter(F.col("kind") == "new").groupBy("city").agg(exact_mean(PRICE).alias("new_aov"))
+    s = s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner")
+    aov = (
+        totals_by_kind(s, "client_unique_id", customers, ["city"], {"_sum": F.sum(PRICE), "_priced": F.count(PRICE)})
+        .filter(F.col("kind") == "new")
+        .select("city", (F.col("_sum").cast("double") / F.col("_priced")).alias("new_aov"))
+    )
     out = (
         spend.join(vis, "city", "full")
         .join(aov, "city", "left")

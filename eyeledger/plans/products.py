@@ -12,7 +12,7 @@ from eyeledger.functions import exact_mean, not_blank, pct, quarter_start, safe_
 from eyeledger.operators.clean import domestic_stores, sale_lines
 from eyeledger.operators.measures import rank_top, share_within, trailing_months, with_totals
 from eyeledger.plans import marts
-from eyeledger.plans.bookings import with_client_kind
+from eyeledger.plans.bookings import totals_by_kind
 from eyeledger.params import DEFAULTS
 
 PRICE = "product_price_gross_in_pln"
@@ -143,16 +143,26 @@ def product_mix(
 ) -> DataFrame:
     """Share of glasses lines and mean price by lens offer, index and coating, per customer kind."""
     g = sale_lines(lines, since=since, exclude_teams=exclude_teams).filter(F.col("is_glasses") == 1)
-    g = with_client_kind(g, "client_unique_id", customers)
     attrs = F.array(
         *[F.struct(F.lit(a).alias("attribute"), F.coalesce(F.col(a), F.lit("unknown")).alias("value")) for a in MIX_ATTRIBUTES]
     )
-    # Each line counts once for its own kind and once for 'all', once per attribute.
-    long = g.select(
-        F.explode(F.array(F.col("kind"), F.lit("all"))).alias("kind"), attrs.alias("_attrs"), F.col(PRICE)
-    ).select("kind", F.explode("_attrs").alias("a"), F.col(PRICE))
-    agg = long.groupBy("kind", F.col("a.attribute").alias("attribute"), F.col("a.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("lines"), exact_mean(PRICE).alias("avg_price")
+    long = g.select("client_unique_id", F.explode(attrs).alias("a"), F.col(PRICE)).select(
+        "client_unique_id", F.col("a.attribute").alias("attribute"), F.col("a.value").alias("value"), F.col(PRICE)
+    )
+    per_kind = totals_by_kind(
+        long,
+        "client_unique_id",
+        customers,
+        ["attribute", "value"],
+        {"lines": F.count(F.lit(1)), "_price_sum": F.sum(PRICE), "_priced": F.count(PRICE)},
+    )
+    # Each line counts once for its own kind and once for 'all'.
+    both = per_kind.select(
+        F.explode(F.array(F.col("kind"), F.lit("all"))).alias("kind"), "attribute", "value", "lines", "_price_sum", "_priced"
+    )
+    agg = both.groupBy("kind", "attribute", "value").agg(
+        F.sum("lines").alias("lines"),
+        (F.sum("_price_sum").cast("double") / F.sum("_priced")).alias("avg_price"),
     )
     return agg.select(
         "kind", "attribute", "value", "lines", share_within("lines", "kind", "attribute").alias("share_pct"), "avg_price"
