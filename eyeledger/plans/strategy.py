@@ -103,8 +103,8 @@ def cpa_headroom(
 ) -> DataFrame:
     """Break-even ad cost per booking from projected revenue per booking and the done rate, and the headroom.
 
-    The done rate is applied although revenue is already spread over all
-    bookings, as in the published method; the break-even is conservative.
+    The done rate is applied although revenue per booking is already spread
+    over all bookings, so the break-even is deliberately conservative.
     """
     last = sorted(years)[-1]
     lever = scaling_lever(phone_orders, bookings, ad_days, years, exclude)

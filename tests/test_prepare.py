@@ -104,7 +104,8 @@ def test_csv_and_json_round_trips(spark, sf0001):
 
 
 def test_store_dimension_checks_its_key(spark):
-    row = ("AAA", "City", "Salon", "ulica", dt.date(2020, 1, 1), None, "City", 50.0, 30.0, 52.0, 21.0)
+    # A made-up store row for the test.
+    row =("AAA", "City", "Salon", "ulica", dt.date(2020, 1, 1), None, "City", 50.0, 30.0, 52.0, 21.0)
     assert store_dimension(spark, [row]).count() == 1
     with pytest.raises(ValueError):
         store_dimension(spark, [row, row])
