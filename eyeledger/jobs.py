@@ -556,10 +556,17 @@ def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
+# Booking ids per state bucket of the streams: ids grow over time, so a batch of recent exports
+# rewrites only the few most recent buckets.
+BOOKING_ID_RANGE = 10_000
+
+
 def bookings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking export into a current-state table keyed by event_id; return the final table."""
     root = run_folder(spark, "bookings_stream_upsert")
-    table = KeyedTable(spark, f"{root}/table", EXAM_BOOKINGS, ["event_id"], "exported_at")
+    table = KeyedTable(
+        spark, f"{root}/table", EXAM_BOOKINGS, ["event_id"], "exported_at", range_width=BOOKING_ID_RANGE
+    )
     query = upsert_stream(stream_table(spark, data_dir, "exam_bookings"), table, f"{root}/checkpoint")
     query.awaitTermination()
     return table.read()
@@ -568,7 +575,9 @@ def bookings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking export into corrected daily visit counts per store; return the final counts."""
     root = run_folder(spark, "daily_events_stream")
-    state = KeyedTable(spark, f"{root}/state", EXAM_BOOKINGS, ["event_id"], "exported_at")
+    state = KeyedTable(
+        spark, f"{root}/state", EXAM_BOOKINGS, ["event_id"], "exported_at", range_width=BOOKING_ID_RANGE
+    )
     query = daily_counts_stream(
         stream_table(spark, data_dir, "exam_bookings"),
         state,

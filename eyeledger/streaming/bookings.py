@@ -51,15 +51,33 @@ def _committed(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A Parquet table keyed by ``key`` that keeps the row with the greatest ``order`` per key."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], order: str, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: Sequence[str],
+        order: str,
+        buckets: int = 16,
+        range_width: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.order = order
         self.buckets = buckets
+        self.range_width = range_width
 
     def bucket_of(self) -> Column:
+        """Hash buckets by default; with ``range_width``, consecutive ranges of a numeric key.
+
+        Range buckets suit keys that grow over time (booking ids): a batch of
+        recent exports touches only the recent buckets, so only those are
+        rewritten, while hash buckets spread any batch over all of them.
+        """
+        if self.range_width:
+            return F.floor(F.col(self.key[0]) / F.lit(self.range_width)).cast("long")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _latest(self, before: int | None = None) -> dict[int, str]:
@@ -87,7 +105,7 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Merge a batch; return (previous rows, new rows) of the keys the batch touched."""
         rows = batch.select(*self.schema.fieldNames()).withColumn("bucket", self.bucket_of())
-        # At most `buckets` small integers reach the driver.
+        # Only the ids of the touched buckets reach the driver: at most `buckets`, or one per key range in the batch.
         touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
         latest = self._latest(before=batch_id)
         old = self._read_paths([latest[b] for b in touched if b in latest]).withColumn("bucket", self.bucket_of())

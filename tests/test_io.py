@@ -152,3 +152,17 @@ def test_jdbc_write_skips_empty_input_without_connecting(spark):
 def test_jdbc_predicates():
     assert year_predicates("exam_date", [2024]) == ["exam_date >= '2024-01-01' AND exam_date < '2025-01-01'"]
     assert value_predicates("customer_type", ["NOWY", "STARY"]) == ["customer_type = 'NOWY'", "customer_type = 'STARY'"]
+
+
+def test_range_buckets_rewrite_only_the_touched_ranges(spark, odd):
+    root = run_folder(spark, "t-range")
+    raw = Landed(spark, odd).bookings
+    table = KeyedTable(spark, f"{root}/table", EXAM_BOOKINGS, ["event_id"], "exported_at", range_width=1000)
+    table.merge(raw, 0)
+    assert _rows(table.read()) == _rows(current_bookings(raw))
+    newest = raw.agg(F.max("event_id")).first()[0]
+    recent = raw.filter(F.col("event_id") >= newest - newest % 1000)
+    table.merge(recent, 1)
+    written = os.listdir(f"{root}/table/v=1".replace("file:", ""))
+    assert sorted(d for d in written if d.startswith("bucket=")) == [f"bucket={newest // 1000}"]
+    assert _rows(table.read()) == _rows(current_bookings(raw))
