@@ -166,3 +166,17 @@ def test_range_buckets_rewrite_only_the_touched_ranges(spark, odd):
     written = os.listdir(f"{root}/table/v=1".replace("file:", ""))
     assert sorted(d for d in written if d.startswith("bucket=")) == [f"bucket={newest // 1000}"]
     assert _rows(table.read()) == _rows(current_bookings(raw))
+
+
+def test_refresh_removes_only_its_own_staging(spark, sf0001):
+    t = Landed(spark, sf0001)
+    target = run_folder(spark, "t-stage")
+    given = run_folder(spark, "t-stage-given")
+    refresh.full_mart_refresh(t.bookings, t.lines, t.customers, t.footfall, t.stores, target, staging_dir=given)
+    # A staging folder passed in by the caller is left in place.
+    assert os.path.isdir(f"{given}/current_bookings".replace("file:", ""))
+    scratch = os.path.dirname(run_folder(spark, "refresh-staging").replace("file:", ""))
+    before = set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    refresh.full_mart_refresh(t.bookings, t.lines, t.customers, t.footfall, t.stores, target)
+    after = set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    assert after == before
