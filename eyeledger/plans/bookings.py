@@ -34,6 +34,7 @@ from eyeledger.operators.measures import (
     trailing_months,
     with_totals,
 )
+from eyeledger.operators.sequence import with_previous
 from eyeledger.params import DEFAULTS
 
 PRICE = "product_price_gross_in_pln"
@@ -396,8 +397,10 @@ def returning_clients(bookings: DataFrame) -> DataFrame:
 
 def store_movement(bookings: DataFrame) -> DataFrame:
     """Moves of clients between stores from one completed exam to the next."""
-    v = done_visits(bookings).filter(F.col("pos").isNotNull())
-    pairs = v.select("client_id", F.lag("pos").over(_client_order()).alias("from_pos"), F.col("pos").alias("to_pos"))
+    v = done_visits(bookings).filter(F.col("pos").isNotNull()).select("client_id", "exam_ts", "event_id", "pos")
+    # Previous visit per client across range partitions: a heavy client is split over several tasks.
+    ordered = with_previous(v, "client_id", ["exam_ts", "event_id"], ["pos"])
+    pairs = ordered.select("client_id", F.col("prev_pos").alias("from_pos"), F.col("pos").alias("to_pos"))
     return (
         pairs.filter(F.col("from_pos").isNotNull())
         .groupBy("from_pos", "to_pos")
