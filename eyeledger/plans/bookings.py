@@ -34,7 +34,7 @@ from eyeledger.operators.measures import (
     trailing_months,
     with_totals,
 )
-from eyeledger.operators.sequence import with_previous
+from eyeledger.operators.sequence import with_next_and_count, with_previous
 from eyeledger.params import DEFAULTS
 
 PRICE = "product_price_gross_in_pln"
@@ -329,28 +329,34 @@ def _client_order() -> Window:
 
 
 def cancellation_chains(bookings: DataFrame) -> DataFrame:
-    """Runs of consecutive cancelled visits per client, who cancelled, what came next and when."""
+    """Runs of consecutive cancelled visits per client, who cancelled, what came next and when.
+
+    The per-client order is handled by range-partitioned sequence steps
+    (previous row, next row, running count of chain starts), so a client
+    with very many visits is spread over several tasks.
+    """
     v = visits(bookings).filter(known_client("client_id"))
-    w = _client_order()
     canceled = F.coalesce(F.col("status_post") == "canceled", F.lit(False))
+    base = v.select(
+        "client_id",
+        "event_id",
+        "exam_ts",
+        "exam_date",
+        "status_post",
+        "source_cancellation",
+        F.to_date(parse_timestamp("cancellation_datetime")).alias("cancel_date"),
+        parse_date("registration_date").alias("reg_date"),
+    ).withColumn("is_cancel", canceled)
+    order_cols = ["exam_ts", "event_id"]
+    with_prev = with_previous(base, "client_id", order_cols, ["is_cancel"]).withColumn(
+        "_starts", F.col("is_cancel") & ~F.coalesce(F.col("prev_is_cancel"), F.lit(False))
+    )
     seq = (
-        v.select(
-            "client_id",
-            "event_id",
-            "exam_ts",
-            "exam_date",
-            "status_post",
-            "source_cancellation",
-            F.to_date(parse_timestamp("cancellation_datetime")).alias("cancel_date"),
-            parse_date("registration_date").alias("reg_date"),
-        )
-        .withColumn("is_cancel", canceled)
-        .withColumn("_prev_cancel", F.coalesce(F.lag("is_cancel").over(w), F.lit(False)))
-        .withColumn("_starts", (F.col("is_cancel") & ~F.col("_prev_cancel")).cast("int"))
-        .withColumn("chain", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_has_next", F.lead("event_id").over(w).isNotNull())
-        .withColumn("_next_status", F.lead("status_post").over(w))
-        .withColumn("_next_reg", F.lead("reg_date").over(w))
+        with_next_and_count(with_prev, "client_id", order_cols, ["event_id", "status_post", "reg_date"], "_starts")
+        .withColumnRenamed("running__starts", "chain")
+        .withColumn("_has_next", F.col("next_event_id").isNotNull())
+        .withColumnRenamed("next_status_post", "_next_status")
+        .withColumnRenamed("next_reg_date", "_next_reg")
     )
     order = F.struct("exam_ts", "event_id")
     chains = seq.filter("is_cancel").groupBy("client_id", "chain").agg(
