@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranged(df: DataFrame, sort: Sequence[str], n: int) -> DataFrame:
+def _ranged(df: DataFrame, sort: Sequence[str], n: int | None) -> DataFrame:
     """Rows range-partitioned and sorted by ``sort``, with their partition id and in-partition order.
 
     The range bounds come from sampling, so the ids are stored once with a
@@ -31,8 +31,10 @@ def _ranged(df: DataFrame, sort: Sequence[str], n: int) -> DataFrame:
     from eyeledger.session import shared_folder
 
     shared_folder(df.sparkSession, "sequence")
+    # Without an explicit count, adaptive execution may merge adjacent ranges, which keeps them ordered.
+    parted = df.repartitionByRange(n, *sort) if n else df.repartitionByRange(*sort)
     ranged = (
-        df.repartitionByRange(n, *sort)
+        parted
         .sortWithinPartitions(*sort)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
@@ -56,10 +58,8 @@ def with_next_and_count(
     earlier partitions, taken from a one-row-per-partition table of each
     partition's last key and its cumulative count.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [key, *order]
-    ranged = _ranged(df, sort, n)
+    ranged = _ranged(df, sort, partitions)
     in_part = Window.partitionBy("_pid", key).orderBy("_seq")
     upto = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select(
@@ -106,10 +106,8 @@ def with_previous(
     df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the value on the previous row of the same key by ``order``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [key, *order]
-    ranged = _ranged(df, sort, n)
+    ranged = _ranged(df, sort, partitions)
     in_part = Window.partitionBy("_pid", key).orderBy("_seq")
     local = ranged.select("*", *[F.lag(c).over(in_part).alias(f"_lag_{c}") for c in cols]).withColumn(
         "_first", F.row_number().over(in_part) == 1
