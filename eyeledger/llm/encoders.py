@@ -43,12 +43,15 @@ SINGLE_SPACES = Cuts("  ", re.compile(r" +[^ \n]*|\n[^ \n]*|[^ \n]+"))
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive parts of about ``most`` bytes with their first row; a longer text is a part of its own."""
+    """Consecutive parts of about ``most`` bytes and 65,536 rows at most, with their first row.
+
+    A longer text is a part of its own.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + most, side="right")))
+        to = min(at + (1 << 16), max(at + 1, int(np.searchsorted(ends, done + most, side="right"))))
         yield at, texts.slice(at, to - at)
         at = to
 

@@ -1,6 +1,6 @@
 """Quality rules: fixed text rules, then how much a text reads like trusted texts.
 
-The second part compares two multinomial distributions over hashed n-grams of tokens, one of
+The second part compares two multinomial distributions over hashed n-grams of characters, one of
 trusted documents and one of all documents, by the mean log-likelihood ratio of a text's n-grams.
 """
 
@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANKS = "\t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+BLANK = r"[\x20\x09-\x0D]"
+SYMBOL = "[#*$%&|<>]"
+# The last characters of a word and the blank behind it: endings, closing marks and strings of symbols.
+WORD_END = r"[^\x20\x09-\x0D]{1,2}[\x20\x09-\x0D]"
 
 
 def following(values: Column) -> Column:
@@ -33,57 +34,52 @@ def add_text_rules(documents: DataFrame) -> DataFrame:
     has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
-    spaced = F.translate(text, BLANKS, " " * len(BLANKS))
-    worded = F.filter(F.split(text, "\n"), lambda line: F.translate(line, " " + BLANKS, "") != "")
-    words = F.col("_words")
-    counted = documents.withColumn("_words", F.array_remove(F.split(spaced, " "), "")).withColumn("n_words", F.size("_words").cast("long"))
-    # A window is its hash with the low bits replaced by its place, so equal windows sort together.
-    bits = F.length(F.bin("n_words"))
+    parts, words = F.col("_parts"), F.col("_words")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\x0b\x0c\r")) != "")
+    split = documents.withColumn("_parts", F.split(text, BLANK)).withColumn("_words", F.array_remove(parts, ""))
     pairs = F.zip_with(words, following(words), lambda a, b: F.xxhash64(a, b))
-    hashes = F.zip_with(pairs, following(following(words)), lambda a, b: F.xxhash64(a, b))
-    windows = F.transform(
-        F.slice(hashes, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda h, i: shift("left", shift("right", h, F.col("_bits")), F.col("_bits")).bitwiseOR(i.cast("long")),
+    windows = F.zip_with(pairs, following(following(words)), lambda a, b: F.xxhash64(a, b))
+    hashed = split.withColumn("n_words", F.size(words).cast("long")).withColumn(
+        "_windows", F.slice(windows, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
     )
-    placed = counted.withColumn("_bits", bits).withColumn("_windows", F.sort_array(windows))
-
-    def both_if_equal(a: Column, b: Column) -> Column:
-        low = shift("left", F.lit(1).cast("long"), F.col("_bits")) - 1
-        return F.when(shift("right", a.bitwiseXOR(b), F.col("_bits")) == 0, F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
-
-    again = F.flatten(F.filter(F.zip_with("_windows", following(F.col("_windows")), both_if_equal), lambda p: p.isNotNull()))
-    covered = F.array_distinct(F.flatten(F.transform(again, lambda p: F.array(p, p + 1, p + 2))))
+    repeats = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), repeated_words(F.col("_windows"))).otherwise(0)
     return (
-        placed.withColumns(
+        hashed.withColumns(
             {
-                "word_chars": F.length(F.translate(text, " " + BLANKS, "")).cast("long"),
-                "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-                "_lines": worded,
-                "n_repeat_words": F.size(covered).cast("long"),
+                "word_chars": (F.length(text) - F.size(parts) + 1).cast("long"),
+                "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
+                "_lines": lines,
+                "n_repeat_words": repeats.cast("long"),
             }
         )
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .drop("_words", "_bits", "_windows", "_lines")
+        .drop("_parts", "_words", "_windows", "_lines")
     )
 
 
-def shift(way: str, value: Column, bits: Column) -> Column:
-    return F.call_function(f"shift{way}", value, bits)
+def repeated_words(windows: Column) -> Column:
+    """Number of words in windows that occur more than once, from the windows' hashes in order.
+
+    A hash gives its low bits to the window's place, so that equal windows sort side by side.
+    """
+    bits = F.length(F.bin(F.size(windows).cast("long")))
+    low = shift("left", F.lit(1).cast("long"), bits) - 1
+    placed = F.sort_array(F.transform(windows, lambda h, i: shift("left", shift("right", h, bits), bits).bitwiseOR(i.cast("long"))))
 
+    def both_if_equal(a: Column, b: Column) -> Column:
+        return F.when(shift("right", a.bitwiseXOR(b), bits) == 0, F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
 
-def add_ngrams(documents: DataFrame, buckets: int) -> DataFrame:
-    """Add _grams: the hash buckets of the text's tokens and of its pairs of neighbouring tokens."""
-    tokens = F.col("_tokens")
+    again = F.flatten(F.filter(F.zip_with(placed, following(placed), both_if_equal), lambda p: p.isNotNull()))
+    return F.size(F.array_distinct(F.flatten(F.transform(again, lambda p: F.array(p, p + 1, p + 2)))))
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
 
-    return (
-        documents.withColumn("_tokens", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), F.lit(0)))
-        .withColumn("_grams", F.concat(F.transform(tokens, lambda t: bucket(t)), F.zip_with(tokens, following(tokens), lambda t, u: bucket(t, u))))
-        .drop("_tokens")
-    )
+def shift(way: str, value: Column, bits: Column) -> Column:
+    return F.call_function(f"shift{way}", value, bits)
+
+
+def bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int")
 
 
 def fit_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trusted: int, smoothing: float) -> list[float]:
@@ -96,10 +92,8 @@ def fit_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trus
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
     marked = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("_trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        add_ngrams(marked, buckets)
-        .select(F.explode_outer("_grams").alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("one"))
-        .where(F.col("bucket").isNotNull())
-        .groupBy("bucket")
+        marked.select(F.explode(F.regexp_extract_all("text", F.lit(WORD_END), F.lit(0))).alias("gram"), F.coalesce("_trusted", F.lit(0)).alias("one"))
+        .groupBy(bucket(F.col("gram"), buckets).alias("bucket"))
         .agg(F.count("one").alias("raw"), F.sum("one").alias("target"))
     )
     totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
@@ -110,7 +104,7 @@ def fit_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trus
 
 
 def judge(
-    documents: DataFrame, trusted: DataFrame, threshold: float = -0.3, buckets: int = 1 << 14, most_trusted: int = 20_000, smoothing: float = 20.0
+    documents: DataFrame, trusted: DataFrame, threshold: float = -0.5, buckets: int = 1 << 14, most_trusted: int = 20_000, smoothing: float = 20.0
 ) -> DataFrame:
     """Add the text rules, ``likelihood_ratio`` and ``kept`` to ``documents`` (doc_id, text).
 
@@ -120,9 +114,11 @@ def judge(
     names of results are replaced; repeated rows are judged alike; a null doc_id is never trusted.
     """
     ratios = F.lit(np.array(fit_ratios(documents, trusted, buckets, most_trusted, smoothing)))
-    total = F.aggregate("_grams", F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+    grams = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_END), F.lit(0))
+    total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.get(ratios, bucket(g, buckets)))
     return (
-        add_ngrams(add_text_rules(documents), buckets)
+        add_text_rules(documents)
+        .withColumn("_grams", grams)
         .withColumn("likelihood_ratio", total / F.greatest(F.size("_grams"), F.lit(1)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold))
         .drop("_grams")

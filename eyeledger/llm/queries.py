@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eyeledger.llm.archives import read_archives, write_archives
+from eyeledger.llm.fingerprints import compare_with_edits
 from eyeledger.llm.language import fit, identify
 from eyeledger.llm.mixing import mix
+from eyeledger.llm.near_duplicates import group_near_duplicates
 from eyeledger.llm.packing import pack
 from eyeledger.llm.quality import judge
 from eyeledger.llm.sharding import shard_rows
@@ -74,3 +77,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     rows = documents(spark, folder).withColumn("held_out", F.coalesce(fold == 1, F.lit(False)))
     model = fit(rows.where(~F.col("held_out")))
     return identify(rows.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, by two-word shingles."""
+    return group_near_duplicates(documents(spark, folder), words=2)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: length, digest and kind of every record."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    id_type = pages.schema["page_id"].dataType
+    records = read_archives(spark, write_archives(pages, run_folder(spark, "archives"))).where("is_last")
+    return records.select(
+        F.col("page_id").try_cast(id_type).alias("page_id"),
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").try_cast(id_type).alias("refers_to"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy edited with text of the next one."""
+    return compare_with_edits(documents(spark, folder))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eyeledger.llm.elias_fano import EliasFano, encode
 from eyeledger.llm.encoders import id_encoder, slices
-from eyeledger.llm.files import store
+from eyeledger.llm.files import create_folder, store
 from eyeledger.llm.ranges import cut_points, range_of
 
 END = struct.Struct("<QQQQB7s")
@@ -115,18 +115,13 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         if out:
             yield done()
 
-    store_folder(folder)
+    create_folder(folder)
     dealt.mapInArrow(write, "range int, path string, n_ids long").write.parquet(f"{folder}/files")
     files = spark.read.parquet(f"{folder}/files")
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
 
 
-def store_folder(folder: str) -> None:
-    system, local = store(folder)
-    system.create_dir(local, recursive=True)
-
-
 def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of every document in ``files``.
 
