@@ -134,12 +134,12 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, schema)
 
 
-def find_similar(queries: DataFrame, fingerprinted: DataFrame, least: float = 0.8, bands: int = 16) -> DataFrame:
+def find_similar(queries: DataFrame, fingerprinted: DataFrame, least: float = 0.8, bands: int = 32) -> DataFrame:
     """query_id, doc_id and likeness of all documents at least ``least`` like one of ``queries``.
 
     Both tables have doc_id and fingerprint. Documents that agree with a query in one band of
-    samples are candidates; the whole fingerprints decide. A third of all pairs may be alike
-    without any band agreeing only if their likeness is far below 0.8.
+    samples are candidates; the whole fingerprints decide. With 32 bands of 4 samples, one pair in
+    20 million with a likeness of 0.8 agrees in none.
     """
     width = 2 * SAMPLES // bands
 

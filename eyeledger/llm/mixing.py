@@ -50,13 +50,34 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int =
     doc_id and ``seed`` sets the order, so a rerun takes the same words; repeated ids stand
     together.
     """
+    # A key that tells a null source from all others, so that equal keys can be joined.
+    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     sized = documents.drop("size", "source_size", "target", "taken").withColumns(
-        {"size": word_count(F.col("text")), "_order": F.xxhash64("doc_id", F.lit(seed))}
+        {"size": word_count(F.col("text")), "_order": F.xxhash64("doc_id", F.lit(seed)), "_source": key}
     )
     wanted = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    placed = add_running_total(sized, "source", "_order", "doc_id", "size", "_before", wanted.withColumnRenamed("source", "_of_group"))
+    wanted = wanted.select(key.alias("_of_group"), "source_size", "target")
+    placed = add_running_total(sized, "_source", "_order", "doc_id", "size", "_before", wanted)
     # Whole passes over the source, then a last one up to the exact word.
     passes = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     last = F.round("target").cast("long") - passes * F.col("source_size") - F.col("_before")
     taken = passes * F.col("size") + F.least(F.greatest(last, F.lit(0)), F.col("size"))
-    return placed.withColumn("taken", taken).drop("_order", "_before")
+    return placed.withColumn("taken", taken).drop("_order", "_before", "_source")
+
+
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
+    """The mixture itself: each document as often as :func:`mix` takes it, with the columns of ``documents``.
+
+    The document at which a source's budget ends is cut behind its last word taken, and n_chars, if
+    there is such a column, follows. Documents of which nothing is taken are left out.
+    """
+    taken = mix(documents, weights, most, seed).where("taken > 0")
+    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
+    part = (F.col("taken") % F.col("size")).cast("int")
+    copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]"), "")
+    cut = F.when(F.col("_cut") > 0, F.array_join(F.slice(words, F.lit(1), F.greatest("_cut", F.lit(0))), " ")).otherwise(F.col("text"))
+    rows = taken.withColumn("_cut", F.explode(copies)).withColumn("text", cut)
+    if "n_chars" in documents.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return rows.select(documents.columns)

@@ -51,7 +51,7 @@ def add_running_total(
 
     ``order`` is a uniformly distributed 64-bit hash; ties follow ``then``. The hash range is cut
     into equal parts. Only rows of one part of one group meet in a task; sums of earlier parts
-    are added to them. A null group is a group.
+    are added to them. No group may be null.
     """
     bits = max(0, math.ceil(math.log2(max(1, rows.count() / rows_per_part))))
     # The sign bit is turned so that parts follow the signed order.
@@ -61,11 +61,11 @@ def add_running_total(
     earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select("_group", "_of", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
     if groups is not None:
-        before = before.join(groups, F.col("_group").eqNullSafe(F.col("_of_group"))).drop("_of_group")
+        before = before.join(groups, F.col("_group") == F.col("_of_group")).drop("_of_group")
     within = Window.partitionBy(group, "_part").orderBy(order, then).rowsBetween(Window.unboundedPreceding, -1)
     return (
         parts.withColumn("_within", F.coalesce(F.sum(amount).over(within), F.lit(0)))
-        .join(before, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
+        .join(before, (F.col(group) == F.col("_group")) & (F.col("_part") == F.col("_of")))
         .withColumn(name, F.col("_earlier") + F.col("_within"))
         .drop("_group", "_of", "_earlier", "_part", "_within")
     )
