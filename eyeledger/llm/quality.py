@@ -59,25 +59,13 @@ def add_text_rules(documents: DataFrame) -> DataFrame:
 
 
 def repeated_words(windows: Column) -> Column:
-    """Number of words in windows that occur more than once, from the windows' hashes in order.
-
-    A hash gives its low bits to the window's place, so that equal windows sort side by side.
-    """
-    bits = F.length(F.bin(F.size(windows).cast("long")))
-    low = shift("left", F.lit(1).cast("long"), bits) - 1
-    placed = F.sort_array(F.transform(windows, lambda h, i: shift("left", shift("right", h, bits), bits).bitwiseOR(i.cast("long"))))
-
-    def both_if_equal(a: Column, b: Column) -> Column:
-        return F.when(shift("right", a.bitwiseXOR(b), bits) == 0, F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
-
-    again = F.flatten(F.filter(F.zip_with(placed, following(placed), both_if_equal), lambda p: p.isNotNull()))
+    """Number of words in windows that occur more than once, from the windows' hashes in order."""
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    equal = F.zip_with(placed, following(placed), lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"])))
+    again = F.flatten(F.filter(equal, lambda p: p.isNotNull()))
     return F.size(F.array_distinct(F.flatten(F.transform(again, lambda p: F.array(p, p + 1, p + 2)))))
 
 
-def shift(way: str, value: Column, bits: Column) -> Column:
-    return F.call_function(f"shift{way}", value, bits)
-
-
 def bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int")
 
@@ -116,10 +104,13 @@ def judge(
     ratios = F.lit(np.array(fit_ratios(documents, trusted, buckets, most_trusted, smoothing)))
     grams = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_END), F.lit(0))
     total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.get(ratios, bucket(g, buckets)))
+    # A filter on a column that is not a plain function of the row stays above this projection;
+    # moved below it, it would work out every expression a second time.
+    in_place = F.monotonically_increasing_id() >= 0
     return (
         add_text_rules(documents)
         .withColumn("_grams", grams)
         .withColumn("likelihood_ratio", total / F.greatest(F.size("_grams"), F.lit(1)))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold) & in_place)
         .drop("_grams")
     )
