@@ -2,10 +2,10 @@
 
 One hash of each shingle fills the bins of a signature (one-permutation hashing); empty bins borrow
 from bins drawn by a fixed hash (optimal densification). Bands of the signature name buckets.
-Texts with equal sets count once. In a bucket only the most central text is compared with the
-others, a star instead of all pairs. Where that leaves a bucket in several components, the texts
-outside the star's component are compared with the bucket's other components, so no link inside a
-bucket is lost. Every link is confirmed on the full sets.
+Texts with equal sets count once. In a bucket only the most central text, its center, is compared
+with the others: a star instead of all pairs. Texts that stay outside the center's component may
+still be linked to others that met the center; :func:`remaining_pairs` finds these few pairs, so no
+link inside a bucket is lost. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -128,12 +128,49 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (center, other) whose sets share at least ``percent`` % of their union."""
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the full sets of both texts of ``pairs`` (center, other)."""
     of = [sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("other", "center")]
-    shared = F.size(F.array_intersect("of_center", "of_other"))
-    union = F.size("of_center") + F.size("of_other") - shared
-    return pairs.join(of[0], "other").join(of[1], "center").where(100 * shared >= percent * union).select("center", "other")
+    return pairs.join(of[0], "other").join(of[1], "center")
+
+
+def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sizes of both sets and of what they share, and whether that is at least ``percent`` % of their union."""
+    counted = with_sets(pairs, sets).select(
+        "center", "other", F.size("of_center").alias("n_center"), F.size("of_other").alias("n_other"), F.size(F.array_intersect("of_center", "of_other")).alias("shared")
+    )
+    return counted.withColumn("linked", 100 * F.col("shared") >= percent * (F.col("n_center") + F.col("n_other") - F.col("shared")))
+
+
+def remaining_pairs(stars: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (center, other) of texts that met the same center c and may be linked across components.
+
+    Let y be outside c's component, so not linked to c, and x be another text that met c. If x and
+    y share nothing outside c, they share at most the smaller of their parts in c. That is too
+    little for a link unless x is smaller than c and y nearly linked to c: those pairs are found by
+    their sizes. All other linked pairs share a shingle outside c. They share ``percent`` % of
+    either set at least, so one of them is among the first (100 - ``percent``) % of either text.
+    """
+    component = labels.withColumnRenamed("component", "_component")
+    met = stars.join(component, F.col("other") == F.col("node"), "left").withColumn("component", F.coalesce("_component", "other")).drop("node", "_component")
+    met = met.join(component, F.col("center") == F.col("node"), "left").withColumn("main", F.coalesce("_component", "center")).drop("node", "_component")
+    split = met.groupBy("center").agg(F.count("*").alias("n"), F.max(F.col("component") != F.col("main")).alias("open"), F.min("n_other").alias("least"))
+    met = met.join(split.where("open AND n > 1").select("center", "least"), "center")
+    side = ["other", "component", "n_other", "shared"]
+
+    def across(rows: DataFrame, keys: list[str]) -> DataFrame:
+        outside = rows.where("component <> main").select(*keys, *(F.col(c).alias(f"y_{c}") for c in side))
+        pairs = rows.join(outside, keys).where("component <> y_component AND (component = main OR other < y_other)")
+        return pairs.where(100 * F.least("n_other", "y_n_other") >= percent * F.greatest("n_other", "y_n_other"))
+
+    # Sharing s shingles links sets of x and y shingles if (100 + percent) * s >= percent * (x + y).
+    part = F.slice(F.array_sort(F.array_except("of_other", "of_center")), F.lit(1), (F.col("n_other") * (100 - percent) / 100).cast("int") + 1)
+    beyond = with_sets(met, sets).select("center", "main", *side, F.explode(part).alias("shingle"))
+    by_shingle = across(beyond, ["center", "shingle"])
+    near = met.where((F.col("component") == F.col("main")) | ((100 + percent) * F.col("shared") >= percent * (F.col("n_other") + F.greatest("least", percent * F.col("n_other") / 100))))
+    by_size = across(near, ["center"]).where((100 + percent) * F.least("shared", "y_shared") >= percent * (F.col("n_other") + F.col("y_n_other")))
+    found = [F.col("other").alias("center"), F.col("y_other").alias("other")]
+    return by_shingle.select(found).union(by_size.select(found)).distinct()
 
 
 def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -161,35 +198,22 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
     # Sets of n shingles with no room for a difference can only be linked when equal.
     smallest = -(-percent // max(1, 100 - percent))
-    members = first.where(F.col("n_shingles") >= smallest).select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    members = first.where(F.col("n_shingles") >= smallest).select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(crowded, "bucket"), "members")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    centers = members.join(central, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "n_shingles")).alias("c"))
-    centers = centers.select("bucket", (-F.col("c.col2")).alias("center"), F.col("c.n_shingles").alias("center_shingles"))
-
-    def alike(a: str, b: str) -> F.Column:
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    centers = members.join(central, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id"))).alias("c"))
+    centers = centers.select("bucket", (-F.col("c.id")).alias("center"))
 
-    stars = members.join(centers, "bucket").where(F.col("center") != F.col("doc_id")).where(alike("n_shingles", "center_shingles"))
+    stars = members.join(centers, "bucket").where(F.col("center") != F.col("doc_id"))
     stars = written(stars.select("center", F.col("doc_id").alias("other")).distinct(), "stars")
     wanted = members.select("doc_id").distinct()
     sets = written(full_sets(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
-    links = written(confirm(stars, sets, percent), "links")
-
+    stars = written(compare(stars, sets, percent), "compared")
+    links = stars.where("linked").select("center", "other")
     labels = components(links, "center", "other")
-    labelled = members.where("size > 2").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = written(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled")
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    centered = centers.join(labels, centers["center"] == labels["node"], "left").select("bucket", F.coalesce("component", "center").alias("main"))
-    open_members = written(labelled.join(split.select("bucket"), "bucket").join(centered, "bucket"), "open")
-    outside = open_members.where("component <> main").select(
-        "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_shingles")
-    )
-    rest = open_members.join(outside, "bucket").where("component <> other_component AND (component = main OR doc_id < other)")
-    rest = rest.where(alike("n_shingles", "other_shingles")).select(F.col("doc_id").alias("center"), "other").distinct()
-    tested = stars.union(stars.select("other", "center"))
-    more = written(confirm(written(rest.join(tested, ["center", "other"], "left_anti"), "rest"), sets, percent), "more")
+    rest = written(remaining_pairs(stars, labels, sets, percent), "rest")
+    more = written(compare(rest, sets, percent), "more").where("linked").select("center", "other")
 
     groups = components(links.union(more), "center", "other") if more.take(1) else labels
     grouped = written(
