@@ -15,6 +15,7 @@ from eyeledger.functions.numbers import (
     div_half_even,
     div_half_up,
     exact_mean,
+    mean_per_line,
     money_sum,
     pct,
     round_half_even,
@@ -31,6 +32,7 @@ __all__ = [
     "div_half_even",
     "div_half_up",
     "exact_mean",
+    "mean_per_line",
     "money_sum",
     "fold_polish",
     "is_blank",

@@ -90,3 +90,8 @@ def exact_mean(c: str | Column) -> Column:
     """Mean of a decimal column as a double: exact decimal sum, one division."""
     col = _col(c)
     return F.sum(col).cast("double") / F.count(col)
+
+
+def mean_per_line(c: str | Column) -> Column:
+    """Order value: the exact sum over all rows of the group, those without an amount included."""
+    return F.sum(_col(c)).cast("double") / F.count(F.lit(1))

@@ -324,18 +324,14 @@ def lead_time_distribution(bookings: DataFrame, exclude: Sequence[str] = DEFAULT
 # ------------------------------------------------------------------ per-client sequences
 
 
-def _client_order() -> Window:
-    return Window.partitionBy("client_id").orderBy("exam_ts", "event_id")
-
-
-def cancellation_chains(bookings: DataFrame) -> DataFrame:
+def cancellation_chains(bookings: DataFrame, exclude: Sequence[str] = DEFAULTS.excluded_stores) -> DataFrame:
     """Runs of consecutive cancelled visits per client, who cancelled, what came next and when.
 
     The per-client order is handled by range-partitioned sequence steps
     (previous row, next row, running count of chain starts), so a client
     with very many visits is spread over several tasks.
     """
-    v = visits(bookings).filter(known_client("client_id"))
+    v = visits(bookings, exclude=exclude).filter(known_client("client_id"))
     canceled = F.coalesce(F.col("status_post") == "canceled", F.lit(False))
     base = v.select(
         "client_id",
@@ -378,8 +374,8 @@ def cancellation_chains(bookings: DataFrame) -> DataFrame:
     )
 
 
-def done_visits(bookings: DataFrame) -> DataFrame:
-    return visits(bookings).filter((F.col("status_post") == "done") & known_client("client_id"))
+def done_visits(bookings: DataFrame, exclude: Sequence[str] = DEFAULTS.excluded_stores) -> DataFrame:
+    return visits(bookings, exclude=exclude).filter((F.col("status_post") == "done") & known_client("client_id"))
 
 
 def returning_clients(bookings: DataFrame) -> DataFrame:

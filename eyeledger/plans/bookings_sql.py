@@ -113,7 +113,7 @@ s AS (SELECT client_id, event_id, exam_ts, exam_date, status_post, source_cancel
         CAST(CASE WHEN regexp_full_match(cancellation_datetime, {EXAM_TS_TEXT})
              THEN TRY_CAST(cancellation_datetime AS TIMESTAMP) END AS DATE) AS cancel_date,
         {REG_DATE} AS reg_date, coalesce(status_post = 'canceled', false) AS is_cancel
-      FROM vis WHERE client_id IS NOT NULL AND client_id <> ''),
+      FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND client_id IS NOT NULL AND client_id <> ''),
 o AS (SELECT *, lead(status_post) OVER w AS next_status, lead(reg_date) OVER w AS next_reg,
         lead(event_id) OVER w IS NOT NULL AS has_next, coalesce(lag(is_cancel) OVER w, false) AS prev_cancel
       FROM s WINDOW w AS (PARTITION BY client_id ORDER BY exam_ts, event_id)),
@@ -130,7 +130,7 @@ FROM runs JOIN last ON runs.client_id = last.client_id AND runs.chain = last.cha
 
 RETURNING_CLIENTS = f"""
 WITH {VISITS},
-d AS (SELECT * FROM vis WHERE status_post = 'done' AND client_id IS NOT NULL AND client_id <> '')
+d AS (SELECT * FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND status_post = 'done' AND client_id IS NOT NULL AND client_id <> '')
 SELECT client_id, count(*) AS visits, min(exam_date) AS first_exam, max(exam_date) AS last_exam,
   CASE WHEN count(*) > 1 THEN CAST(max(exam_date) - min(exam_date) AS DOUBLE) / (count(*) - 1) END AS mean_gap_days
 FROM d GROUP BY client_id
@@ -139,7 +139,7 @@ FROM d GROUP BY client_id
 STORE_MOVEMENT = f"""
 WITH {VISITS},
 d AS (SELECT client_id, pos, lag(pos) OVER (PARTITION BY client_id ORDER BY exam_ts, event_id) AS from_pos
-      FROM vis WHERE status_post = 'done' AND client_id IS NOT NULL AND client_id <> '' AND pos IS NOT NULL)
+      FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND status_post = 'done' AND client_id IS NOT NULL AND client_id <> '' AND pos IS NOT NULL)
 SELECT from_pos, pos AS to_pos, count(*) AS moves, count(DISTINCT client_id) AS clients
 FROM d WHERE from_pos IS NOT NULL GROUP BY 1, 2
 """

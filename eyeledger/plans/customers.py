@@ -122,7 +122,7 @@ def customer_ltv(
     )
     linked_ids = phone_booking_links(phone_orders, bookings).select("client_id").distinct()
     done = (
-        visits(bookings, exclude=exclude, keep_null_pos=True)
+        visits(bookings, since=DEFAULTS.since, exclude=exclude, keep_null_pos=True)
         .filter(F.col("status_post") == "done")
         .join(linked_ids, "client_id", "left_semi")
         .agg(F.count(F.lit(1)).alias("_done"))
@@ -142,7 +142,7 @@ def booking_conversion(
     """Per year, share of examined matched clients who also bought by phone order that year."""
     links = phone_booking_links(phone_orders, bookings)
     done = (
-        visits(bookings, exclude=exclude, keep_null_pos=True)
+        visits(bookings, since=DEFAULTS.since, exclude=exclude, keep_null_pos=True)
         .filter(F.col("status_post") == "done")
         .select("client_id", F.year("exam_ts").alias("year"))
         .distinct()
@@ -183,7 +183,7 @@ def winback_audiences(
         .select(F.lit("buyers_no_exam").alias("audience"), "size")
     )
     v = (
-        visits(bookings, exclude=exclude, keep_null_pos=True)
+        visits(bookings, since=DEFAULTS.since, exclude=exclude, keep_null_pos=True)
         .filter(known_client("client_id") & (F.col("exam_date") <= F.lit(as_of)))
     )
     last = v.groupBy("client_id").agg(

@@ -54,7 +54,7 @@ o AS (SELECT DISTINCT * FROM phone_orders),
 lk AS (SELECT DISTINCT phone_key, order_number FROM links),
 ltv AS (SELECT lk.phone_key, coalesce(sum(o.revenue), 0) AS ltv FROM lk JOIN o ON o.order_number = lk.order_number GROUP BY 1),
 ranked AS (SELECT ltv, row_number() OVER (ORDER BY ltv) AS rn, count(*) OVER () AS n FROM ltv),
-done AS (SELECT count(*) AS d FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND status_post = 'done'
+done AS (SELECT count(*) AS d FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND exam_date >= DATE '2023-01-01' AND status_post = 'done'
            AND client_id IN (SELECT client_id FROM links))
 SELECT (SELECT count(*) FROM ltv) AS clients,
   (SELECT CAST(sum(ltv) AS DOUBLE) / count(*) FROM ltv) AS mean_ltv,
@@ -66,7 +66,7 @@ SELECT (SELECT count(*) FROM ltv) AS clients,
 BOOKING_CONVERSION = f"""
 WITH {VISITS}, links AS ({PHONE_BOOKING_LINKS}),
 done AS (SELECT DISTINCT client_id, CAST(year(exam_ts) AS INTEGER) AS yr FROM vis
-         WHERE (pos IS NULL OR pos <> 'KVX') AND status_post = 'done'),
+         WHERE (pos IS NULL OR pos <> 'KVX') AND exam_date >= DATE '2023-01-01' AND status_post = 'done'),
 examined AS (SELECT DISTINCT l.phone_key, d.yr FROM done d JOIN links l ON l.client_id = d.client_id),
 buyers AS (SELECT DISTINCT l.phone_key, o.year AS yr FROM links l JOIN (SELECT DISTINCT * FROM phone_orders) o
            ON o.order_number = l.order_number)
@@ -81,7 +81,7 @@ o AS (SELECT DISTINCT * FROM phone_orders),
 unlinked AS (SELECT regexp_replace(phone, '[ -]', '', 'g') AS p FROM o
              WHERE phone IS NOT NULL AND order_number NOT IN (SELECT order_number FROM links)),
 keys AS (SELECT CASE WHEN regexp_full_match(p, '\\+?48\\d{{9}}') THEN right(p, 9) ELSE p END AS phone_key FROM unlinked),
-v AS (SELECT * FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND client_id IS NOT NULL AND client_id <> ''
+v AS (SELECT * FROM vis WHERE (pos IS NULL OR pos <> 'KVX') AND exam_date >= DATE '2023-01-01' AND client_id IS NOT NULL AND client_id <> ''
         AND exam_date <= DATE '2026-04-12'),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY exam_ts DESC, event_id DESC) AS r FROM v)
          WHERE r = 1),

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import fold_polish, money_sum, pct, round_half_even, safe_div
+from eyeledger.functions import fold_polish, money_sum, pct, safe_div
 from eyeledger.operators.clean import domestic_stores, sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, month_floor, rank_top, trailing_months, with_totals
 from eyeledger.plans.bookings import totals_by_kind
@@ -93,17 +93,19 @@ def city_spend_rows(ad_regions: DataFrame, region_cities: DataFrame, as_of: date
 
 def ad_spend_monthly_city(ad_regions: DataFrame, region_cities: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
     """Monthly ad spend per store city by platform."""
-    r = city_spend_rows(ad_regions, region_cities, as_of)
-    agg = r.groupBy("city", "month").agg(
-        F.coalesce(F.sum(F.when(F.col("platform") == "meta", F.col("spend"))), F.lit(0.0)).alias("_meta"),
-        F.coalesce(F.sum(F.when(F.col("platform") == "google", F.col("spend"))), F.lit(0.0)).alias("_google"),
-    )
+    # Exact sums in any row order; the last places only hold what thirds leave over.
+    r = city_spend_rows(ad_regions, region_cities, as_of).withColumn("spend", F.col("spend").cast("decimal(28,10)"))
+
+    def spent(platform: str) -> Column:
+        return F.round(F.coalesce(F.sum(F.when(F.col("platform") == platform, F.col("spend"))), F.lit(0)), 7)
+
+    agg = r.groupBy("city", "month").agg(spent("meta").alias("_meta"), spent("google").alias("_google"))
     return agg.select(
         "city",
         "month",
-        round_half_even("_meta", 2).alias("meta_spend"),
-        round_half_even("_google", 2).alias("google_spend"),
-        round_half_even(F.col("_meta") + F.col("_google"), 2).alias("total_spend"),
+        F.bround("_meta", 2).cast("double").alias("meta_spend"),
+        F.bround("_google", 2).cast("double").alias("google_spend"),
+        F.bround(F.col("_meta") + F.col("_google"), 2).cast("double").alias("total_spend"),
     )
 
 
@@ -266,9 +268,9 @@ def cpa_new_customers(
     s = sale_lines(lines, since=start, until=end).filter(F.col("is_glasses") == 1)
     s = s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner")
     aov = (
-        totals_by_kind(s, "client_unique_id", customers, ["city"], {"_sum": F.sum(PRICE), "_priced": F.count(PRICE)})
+        totals_by_kind(s, "client_unique_id", customers, ["city"], {"_sum": F.sum(PRICE), "_lines": F.count(F.lit(1))})
         .filter(F.col("kind") == "new")
-        .select("city", (F.col("_sum").cast("double") / F.col("_priced")).alias("new_aov"))
+        .select("city", (F.col("_sum").cast("double") / F.col("_lines")).alias("new_aov"))
     )
     out = (
         spend.join(vis, "city", "full")

@@ -36,12 +36,12 @@ dated AS (SELECT platform, region, month, CAST(spend AS DOUBLE) AS spend FROM ro
           UNION ALL SELECT rows.platform, rows.region, m.month, CAST(rows.spend AS DOUBLE) / 3.0 FROM rows, {SPREAD_MONTHS}
           WHERE rows.month IS NULL),
 {MAPS},
-c AS (SELECT s.city, d.month, d.platform, d.spend * s.share AS spend FROM dated d
+c AS (SELECT s.city, d.month, d.platform, CAST(d.spend * s.share AS DECIMAL(28,10)) AS spend FROM dated d
       JOIN shares s ON s.platform = d.platform AND s.region = d.region),
-a AS (SELECT city, month, coalesce(sum(spend) FILTER (WHERE platform = 'meta'), 0.0) AS meta,
-        coalesce(sum(spend) FILTER (WHERE platform = 'google'), 0.0) AS google FROM c GROUP BY 1, 2)
-SELECT city, month, round_even(meta * 100.0, 0) / 100.0 AS meta_spend, round_even(google * 100.0, 0) / 100.0 AS google_spend,
-  round_even((meta + google) * 100.0, 0) / 100.0 AS total_spend
+a AS (SELECT city, month, round(coalesce(sum(spend) FILTER (WHERE platform = 'meta'), 0), 7) AS meta,
+        round(coalesce(sum(spend) FILTER (WHERE platform = 'google'), 0), 7) AS google FROM c GROUP BY 1, 2)
+SELECT city, month, round_even(CAST(meta * 100 AS DOUBLE), 0) / 100.0 AS meta_spend, round_even(CAST(google * 100 AS DOUBLE), 0) / 100.0 AS google_spend,
+  round_even(CAST((meta + google) * 100 AS DOUBLE), 0) / 100.0 AS total_spend
 FROM a
 """
 
@@ -109,7 +109,7 @@ s AS (SELECT city, {money_sum('total_spend')} AS spend FROM sp WHERE month BETWE
       GROUP BY 1),
 v AS (SELECT d.city, count(*) FILTER (WHERE {kind_of('vis.client_id')} = 'new') AS nb FROM vis JOIN dim d ON vis.pos = d.pos
       LEFT JOIN kinds k ON vis.client_id = k.unique_id WHERE vis.exam_date {CUR} GROUP BY 1),
-a AS (SELECT d.city, CAST(sum(l.product_price_gross_in_pln) AS DOUBLE) / NULLIF(count(l.product_price_gross_in_pln), 0) AS new_aov
+a AS (SELECT d.city, CAST(sum(l.product_price_gross_in_pln) AS DOUBLE) / count(*) AS new_aov
       FROM lines l JOIN dim d ON l.sale_team = d.pos LEFT JOIN kinds k ON l.client_unique_id = k.unique_id
       WHERE l.order_date {CUR} AND l.is_glasses = 1 AND {kind_of('l.client_unique_id')} = 'new' GROUP BY 1),
 j AS (SELECT coalesce(s.city, v.city) AS city, coalesce(s.spend, 0.0) AS spend, coalesce(v.nb, 0) AS new_bookings

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.functions import exact_mean, money_sum, pct, safe_div
+from eyeledger.functions import mean_per_line, money_sum, pct, safe_div
 from eyeledger.operators.clean import sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, trailing_months, with_totals
 from eyeledger.plans.customers import phone_booking_links
@@ -130,7 +130,7 @@ def _city_glasses_aov(lines: DataFrame, dim: DataFrame, start: date, end: date)
     return (
         s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner")
         .groupBy("city")
-        .agg(exact_mean(PRICE).alias("aov"))
+        .agg(mean_per_line(PRICE).alias("aov"))
     )
 
 
@@ -220,7 +220,7 @@ def city_scorecard(
         s.join(dim.withColumnRenamed("pos", "sale_team"), "sale_team", "inner")
         .groupBy("city")
         .agg(
-            exact_mean(PRICE).alias("aov"),
+            mean_per_line(PRICE).alias("aov"),
             _count_if(F.col("product_construction") == "Asfera").alias("_asf"),
             _count_if(F.col("product_construction") == "Sfera").alias("_sf"),
         )

@@ -41,7 +41,7 @@ cap AS (SELECT d.city, 520 * count(*) AS capacity FROM dim d, months m
         WHERE d.opened_date <= m.month AND (d.closed_date IS NULL OR d.closed_date >= CAST(m.month + INTERVAL 1 MONTH AS DATE))
         GROUP BY 1),
 v AS (SELECT d.city, count(*) AS n FROM vis JOIN dim d ON vis.pos = d.pos WHERE vis.exam_date {CUR} GROUP BY 1),
-a AS (SELECT d.city, CAST(sum(product_price_gross_in_pln) AS DOUBLE) / NULLIF(count(product_price_gross_in_pln), 0) AS aov
+a AS (SELECT d.city, CAST(sum(product_price_gross_in_pln) AS DOUBLE) / count(*) AS aov
       FROM lines JOIN dim d ON lines.sale_team = d.pos WHERE lines.order_date {CUR} AND lines.is_glasses = 1 GROUP BY 1),
 pc AS (SELECT cap.city, coalesce(v.n, 0) / cap.capacity AS utilization, a.aov FROM cap
        LEFT JOIN v ON v.city = cap.city LEFT JOIN a ON a.city = cap.city WHERE cap.capacity > 0),
@@ -58,7 +58,7 @@ dim AS (SELECT pos_code AS pos, city FROM store_directory
 cities AS (SELECT DISTINCT city FROM dim),
 v AS (SELECT d.city, count(*) FILTER (WHERE vis.exam_date {CUR}) AS cur, count(*) FILTER (WHERE vis.exam_date {PRIOR}) AS pri
       FROM vis JOIN dim d ON vis.pos = d.pos GROUP BY 1),
-l AS (SELECT d.city, CAST(sum(product_price_gross_in_pln) AS DOUBLE) / NULLIF(count(product_price_gross_in_pln), 0) AS aov,
+l AS (SELECT d.city, CAST(sum(product_price_gross_in_pln) AS DOUBLE) / count(*) AS aov,
         count(*) FILTER (WHERE product_construction = 'Asfera') AS asf, count(*) FILTER (WHERE product_construction = 'Sfera') AS sf
       FROM lines JOIN dim d ON lines.sale_team = d.pos WHERE lines.is_glasses = 1 AND lines.order_date {CUR} GROUP BY 1),
 s AS (SELECT city, {money_sum('total_spend')} AS spend FROM sp WHERE month BETWEEN DATE '2025-04-01' AND DATE '2026-03-01'

@@ -54,7 +54,7 @@ def write_jdbc(
     if df.isEmpty():
         return False
     writer = (
-        df.coalesce(max_connections)
+        df.repartition(max_connections)
         .write.format("jdbc")
         .mode(mode)
         .option("url", url)
