@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 # Unicode white space, as a character class.
 SPACE = "\t-\r \u0085   -     　"
 SLICE_BYTES = 16 << 20
-CACHED_PIECES = 300_000
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 64
 
 
@@ -121,6 +121,7 @@ class IdEncoder:
         # What the model is given for the blank in front of a word, and whether it sees lower case.
         self.blank = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        self.special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, piece: str) -> bytes:
         """A plain word goes straight to the model, its closing marks apart; the rest takes the full way."""
@@ -137,6 +138,11 @@ class IdEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids begin (one more entry than texts)."""
+        if self.lower:
+            # Lower case leaves fewer distinct pieces, but must not turn text into a special token.
+            low = pc.ascii_lower(texts)
+            if not any(pc.any(pc.match_substring(low, s)).as_py() for s in self.special):
+                texts = low
         distinct, order, begins = pieces(texts, self.cuts)
         found = self.ids(distinct)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
