@@ -215,7 +215,8 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     rest = written(remaining_pairs(stars, labels, sets, percent), "rest")
     more = written(compare(rest, sets, percent), "more").where("linked").select("center", "other")
 
-    groups = components(links.union(more), "center", "other") if more.take(1) else labels
+    # The labels already hold what the first links connect.
+    groups = components(labels.select("node", "component").union(more), "node", "component") if more.take(1) else labels
     grouped = written(
         first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*same_set, F.coalesce("component", "doc_id").alias("component_id")), "groups"
     )
