@@ -7,6 +7,7 @@ so nearly all pieces come from a bounded cache that lives as long as the worker
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -56,6 +57,17 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         at = to
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine at the end of a task.
+
+    A Python worker waits for its next task beside an executor that may need the memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, other C libraries may not
+    if trim:
+        trim(0)
+
+
 def pieces(texts: pa.Array, cuts: Cuts) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pieces, the piece number of every piece in order, and where each text's pieces begin."""
     marks = ("\0", *map(chr, range(0xF0000, 0x10FFFE)))

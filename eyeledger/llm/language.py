@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eyeledger.llm.encoders import slices
+from eyeledger.llm.encoders import release_memory, slices
 
 BUCKETS = 1 << 15
 BLOCK = 128
@@ -100,6 +100,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 names, scores = shared.value.predict(texts)
                 own = batch.slice(first, len(texts))
                 yield pa.record_batch([*own.columns, pa.array(names, pa.string()), pa.array(scores)], [*own.schema.names, "lang_pred", "score"])
+        release_memory()
 
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return kept.mapInArrow(run, schema)

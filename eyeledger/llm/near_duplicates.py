@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eyeledger.llm.components import components
-from eyeledger.llm.encoders import slices
+from eyeledger.llm.encoders import release_memory, slices
 from eyeledger.session import run_folder
 
 HASH_BITS = 48
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
+# Bytes of text hashed at a time: hashing takes many times the memory of its text.
+SLICE_BYTES = 4 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -92,7 +94,7 @@ def summarise(documents: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), SLICE_BYTES):
                 hashes, texts_of = shingle_sets(texts, words)
                 table = signatures(hashes, texts_of, len(texts))
                 keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
@@ -110,6 +112,7 @@ def summarise(documents: DataFrame, words: int) -> DataFrame:
                     ],
                     ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
+        release_memory()
 
     return documents.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
@@ -119,11 +122,12 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), SLICE_BYTES):
                 hashes, texts_of = shingle_sets(texts, words)
                 ends = np.concatenate(([0], np.cumsum(np.bincount(texts_of, minlength=len(texts)))))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
                 yield pa.record_batch([batch.column(0).slice(first, len(texts)), lists], ["doc_id", "shingles"])
+        release_memory()
 
     return documents.mapInArrow(run, "doc_id long, shingles array<long>")
 

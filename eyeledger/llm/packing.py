@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eyeledger.llm.encoders import id_encoder, slices
+from eyeledger.llm.encoders import id_encoder, release_memory, slices
 
 PIECES = "doc_id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -126,6 +126,7 @@ def pack(
                 yield packed(full)
         if waiting:
             yield from release()
+        release_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(run, PIECES.format(id_type=id_type))
