@@ -32,7 +32,6 @@ from eyeledger.operators.measures import (
     median_from_counts,
     share_within,
     trailing_months,
-    with_totals,
 )
 from eyeledger.operators.sequence import with_next_and_count, with_previous
 from eyeledger.params import DEFAULTS
@@ -589,10 +588,8 @@ def time_profile(bookings: DataFrame, exclude: Sequence[str] = DEFAULTS.excluded
     agg = v.groupBy(iso_weekday("exam_date").alias("weekday"), F.hour("exam_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("visits"), _count_if(F.col("status_post") == "done").alias("done")
     )
-    total = v.agg(F.count(F.lit(1)).alias("_all"))
-    return with_totals(agg, total).select(
-        "weekday", "hour", "visits", "done", pct("visits", "_all").alias("share_pct")
-    )
+    # The total is over the at most 168 rows of the result, so the export is read once.
+    return agg.select("weekday", "hour", "visits", "done", share_within("visits").alias("share_pct"))
 
 
 # ------------------------------------------------------------------ capacity
