@@ -34,34 +34,24 @@ def range_of(key: Column, points: list) -> Column:
     )
 
 
-def add_running_total(
-    rows: DataFrame,
-    group: str,
-    order: str,
-    then: str,
-    amount: str,
-    name: str,
-    groups: DataFrame | None = None,
-    rows_per_part: int = 1000,
-) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the earlier rows of the same ``group``.
+def hash_range(value: Column, bits: int) -> Column:
+    """Which of 2 ** ``bits`` equal ranges a 64-bit hash is in; higher hashes are in higher ranges."""
+    # The sign bit is turned so that ranges follow the signed order.
+    return F.shiftrightunsigned(value.bitwiseXOR(F.lit(-(1 << 63))), 64 - bits) if bits else F.lit(0).cast("long")
+
 
-    ``groups`` may have one row a group, with the group in ``_of_group``; its other columns are
-    added too, by way of the parts, so that a large group's rows are never gathered for it.
+def add_running_total(rows: DataFrame, group: str, order: str, then: str, amount: str, name: str, rows_per_part: int = 1000) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the earlier rows of the same ``group``.
 
     ``order`` is a uniformly distributed 64-bit hash; ties follow ``then``. The hash range is cut
     into equal parts. Only rows of one part of one group meet in a task; sums of earlier parts
     are added to them. No group may be null.
     """
     bits = max(0, math.ceil(math.log2(max(1, rows.count() / rows_per_part))))
-    # The sign bit is turned so that parts follow the signed order.
-    part = F.shiftrightunsigned(F.col(order).bitwiseXOR(F.lit(-(1 << 63))), 64 - bits) if bits else F.lit(0).cast("long")
-    parts = rows.withColumn("_part", part)
+    parts = rows.withColumn("_part", hash_range(F.col(order), bits))
     sums = parts.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(F.sum(amount).alias("_sum"))
     earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select("_group", "_of", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
-    if groups is not None:
-        before = before.join(groups, F.col("_group") == F.col("_of_group")).drop("_of_group")
     within = Window.partitionBy(group, "_part").orderBy(order, then).rowsBetween(Window.unboundedPreceding, -1)
     return (
         parts.withColumn("_within", F.coalesce(F.sum(amount).over(within), F.lit(0)))
