@@ -21,6 +21,7 @@ from eyeledger.plans import (
     exports,
     refresh,
     reviews,
+    scopes,
     statistics,
     strategy,
 )
@@ -116,6 +117,11 @@ def kpi_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.kpi_by_city(t.bookings, t.lines, t.customers, t.stores)
 
 
+def scoped_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return scopes.scoped_kpi_summary(t.bookings, t.lines, t.customers, t.stores)
+
+
 def booking_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return bookings.booking_trends(t.bookings, t.stores)
@@ -453,6 +459,11 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.city_scorecard(t.bookings, t.lines, t.stores, t.ad_regions, t.region_cities, t.search_terms)
 
 
+def city_retention_organic(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return strategy.city_retention_organic(t.lines, t.search_terms, t.stores)
+
+
 # The two cities compared by default: the largest network city and the second one.
 COMPARED_CITIES = ("Brzozowiec", "Czarnolesie")
 
@@ -606,6 +617,11 @@ def trailing_booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.trailing_booking_totals(t.bookings, t.stores)
 
 
+def weekly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return customers.weekly_drilldown(t.bookings, t.lines, t.customers, t.stores)
+
+
 def age_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return customers.age_city_matrix(t.lines, t.customers, t.stores)

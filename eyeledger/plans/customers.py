@@ -331,6 +331,34 @@ def order_frequency(customers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ daily tables
 
 
+def store_visit_counts(v: DataFrame, period: Column, customers: DataFrame, stores: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    """Visits, outcomes and customer kinds per ``period`` and store of the directory."""
+    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("pos"), "area")
+    kinded = with_client_kind(v.join(dim, "pos", "inner"), "client_id", customers)
+    return kinded.groupBy(period, "pos", "area").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        _count_if(F.col("status_post") == "done").alias("done"),
+        _count_if(F.col("status_post") == "canceled").alias("canceled"),
+        _count_if(F.col("kind") == "new").alias("new_bookings"),
+        _count_if(F.col("kind") == "returning").alias("returning_bookings"),
+        _count_if(F.col("kind") == "unknown").alias("unknown_bookings"),
+    )
+
+
+def store_sales(s: DataFrame, period: Column, stores: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    """Revenue, distinct orders and glasses lines per ``period`` and store of the directory."""
+    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("sale_team"), "area")
+    return (
+        s.join(dim, "sale_team", "inner")
+        .groupBy(period, "sale_team", "area")
+        .agg(
+            F.coalesce(F.sum(PRICE), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+            F.count_distinct("order_number").alias("orders"),
+            _count_if(F.col("is_glasses") == 1).alias("glasses_lines"),
+        )
+    )
+
+
 def daily_events(
     bookings: DataFrame,
     customers: DataFrame,
@@ -340,19 +368,8 @@ def daily_events(
     exclude: Sequence[str] = DEFAULTS.excluded_stores,
 ) -> DataFrame:
     """Daily visits per store for the last ``days`` days and all booked future days."""
-    v = visits(bookings, exclude=exclude, keep_null_pos=False).filter(
-        F.col("exam_date") >= F.lit(as_of - timedelta(days=days))
-    )
-    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("pos"), "area")
-    v = with_client_kind(v.join(dim, "pos", "inner"), "client_id", customers)
-    return v.groupBy(F.col("exam_date").alias("day"), "pos", "area").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        _count_if(F.col("status_post") == "done").alias("done"),
-        _count_if(F.col("status_post") == "canceled").alias("canceled"),
-        _count_if(F.col("kind") == "new").alias("new_bookings"),
-        _count_if(F.col("kind") == "returning").alias("returning_bookings"),
-        _count_if(F.col("kind") == "unknown").alias("unknown_bookings"),
-    )
+    v = visits(bookings, since=as_of - timedelta(days=days), exclude=exclude, keep_null_pos=False)
+    return store_visit_counts(v, F.col("exam_date").alias("day"), customers, stores, exclude)
 
 
 def daily_sales(
@@ -364,15 +381,27 @@ def daily_sales(
 ) -> DataFrame:
     """Daily revenue, orders and glasses lines per store for the last ``days`` days."""
     s = sale_lines(lines, since=as_of - timedelta(days=days))
-    dim = domestic_stores(stores, exclude).select(F.col("pos_code").alias("sale_team"), "area")
-    return (
-        s.join(dim, "sale_team", "inner")
-        .groupBy(F.col("order_date").alias("day"), "sale_team", "area")
-        .agg(
-            F.coalesce(F.sum(PRICE), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-            F.count_distinct("order_number").alias("orders"),
-            _count_if(F.col("is_glasses") == 1).alias("glasses_lines"),
-        )
+    return store_sales(s, F.col("order_date").alias("day"), stores, exclude)
+
+
+def weekly_drilldown(
+    bookings: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    as_of: date = DEFAULTS.as_of,
+    days: int = 90,
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+) -> DataFrame:
+    """Weekly visits and sales per store for all time before the daily tables begin; weeks start on Monday."""
+    until = as_of - timedelta(days=days)
+    v = visits(bookings, until=until, exclude=exclude, keep_null_pos=False)
+    seen = store_visit_counts(v, F.trunc("exam_date", "week").alias("week"), customers, stores, exclude)
+    sold = store_sales(sale_lines(lines, until=until), F.trunc("order_date", "week").alias("week"), stores, exclude)
+    counts = [c for c in (*seen.columns, *sold.columns) if c not in ("week", "pos", "sale_team", "area")]
+    both = seen.unionByName(sold.withColumnRenamed("sale_team", "pos"), allowMissingColumns=True)
+    return both.groupBy("week", "pos", "area").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)" if c == "revenue" else "long").alias(c) for c in counts]
     )
 
 

@@ -361,13 +361,16 @@ def brand_city_clicks(
     cities = stores
     if exclude:
         cities = store_city_dim(stores, exclude, drop_excluded_city=True).withColumnRenamed("pos", "pos_code")
-    city_keys = cities.select("city", fold_polish("city").alias("_key")).distinct()
-    q = search_terms.filter(F.col("month").isNotNull()).select(
-        fold_polish("query").alias("_q"), "month", "clicks"
-    ).filter(F.col("_q").contains(brand))
-    # Store cities are a small dimension; every query is tested against each of them.
-    matched = q.join(F.broadcast(city_keys), F.col("_q").contains(F.col("_key")), "inner")
-    return matched.groupBy("city", "month").agg(F.sum("clicks").alias("brand_clicks"))
+    return city_clicks(search_terms, cities, F.col("_q").contains(brand)).withColumnRenamed("clicks", "brand_clicks")
+
+
+def city_clicks(search_terms: DataFrame, stores: DataFrame, wanted: Column) -> DataFrame:
+    """``(city, month, clicks)`` of dated queries naming a city of ``stores``; ``wanted`` tests the folded text ``_q``."""
+    city_keys = stores.select("city", fold_polish("city").alias("_key")).distinct()
+    q = search_terms.filter(F.col("month").isNotNull()).select(fold_polish("query").alias("_q"), "month", "clicks").filter(wanted)
+    # Every query is tested against each store city. Spark broadcasts the cities after a check of their size.
+    matched = q.join(city_keys, F.col("_q").contains(F.col("_key")), "inner")
+    return matched.groupBy("city", "month").agg(F.sum("clicks").alias("clicks"))
 
 
 def pearson(x: str | Column, y: str | Column) -> list[Column]:

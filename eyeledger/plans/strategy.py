@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eyeledger.functions import mean_per_line, money_sum, pct, safe_div
-from eyeledger.operators.clean import sale_lines, visits
+from eyeledger.operators.clean import domestic_stores, known_client, sale_lines, visits
 from eyeledger.operators.measures import add_months, change_pct, trailing_months, with_totals
 from eyeledger.plans.customers import phone_booking_links
-from eyeledger.plans.marketing import ad_spend_monthly_city, brand_city_clicks, store_city_dim
+from eyeledger.plans.marketing import ad_spend_monthly_city, brand_city_clicks, city_clicks, store_city_dim
 from eyeledger.params import DEFAULTS
 
 PRICE = "product_price_gross_in_pln"
@@ -262,6 +262,43 @@ def city_scorecard(
     return long.withColumn("network_mean", mean).withColumn("index", safe_div("value", "network_mean"))
 
 
+def city_retention_organic(
+    lines: DataFrame,
+    search_terms: DataFrame,
+    stores: DataFrame,
+    as_of: date = DEFAULTS.as_of,
+    brand: str = DEFAULTS.brand,
+    walk_in: str = DEFAULTS.walk_in_client,
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+) -> DataFrame:
+    """Per store city: share of buyers who came back, and clicks on searches without the brand, indexed to the mean.
+
+    A buyer belongs to each city that sold to them on their first day; they may come back anywhere.
+    """
+    start, end = trailing_months(as_of, 12)
+    network = domestic_stores(stores, exclude)
+    dim = network.select(F.col("pos_code").alias("sale_team"), "city")
+    client = Window.partitionBy("client_unique_id")
+    buyers = (
+        lines.filter(known_client("client_unique_id", walk_in))
+        .join(dim, "sale_team", "left")
+        .groupBy("client_unique_id", "city")
+        .agg(F.min("order_date").alias("_first_here"), F.max("order_date").alias("_last_here"))
+        .withColumns({"_first": F.min("_first_here").over(client), "_last": F.max("_last_here").over(client)})
+        .filter(F.col("city").isNotNull() & (F.col("_first_here") == F.col("_first")))
+        .groupBy("city")
+        .agg(pct(_count_if(F.col("_last") > F.col("_first")), F.count(F.lit(1))).alias("retention_pct"))
+    )
+    clicks = city_clicks(search_terms, network, ~F.col("_q").contains(brand)).filter((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end)))
+    clicks = clicks.groupBy("city").agg(F.sum("clicks").alias("organic_clicks"))
+    wide = network.select("city").distinct().join(buyers, "city", "left").join(clicks, "city", "left")
+    values = {"retention_pct": F.col("retention_pct"), "organic_clicks": F.coalesce("organic_clicks", F.lit(0)).cast("double")}
+    rows = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in values.items()]))
+    long = wide.select("city", rows.alias("m")).select("city", "m.*")
+    mean = F.avg("value").over(Window.partitionBy("metric"))
+    return long.withColumn("network_mean", mean).withColumn("index", safe_div("value", "network_mean"))
+
+
 def compare_cities(scorecard: DataFrame, a: str, b: str) -> DataFrame:
     """The scorecard metrics of two cities side by side, with differences."""
     pair = scorecard.filter(F.col("city").isin(a, b)).groupBy("metric").agg(
