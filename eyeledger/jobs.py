@@ -478,12 +478,7 @@ def dip_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_items(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
-    revenue = (
-        bookings.city_vs_network(t.bookings, t.lines, t.stores)
-        .filter("metric = 'revenue'")
-        .selectExpr("city", "value AS revenue_12m")
-    )
-    return strategy.action_items(city_scorecard(spark, data_dir), revenue)
+    return strategy.action_items(city_scorecard(spark, data_dir), strategy.city_sales(t.lines, t.stores))
 
 
 # ------------------------------------------------------------------ graph

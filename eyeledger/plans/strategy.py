@@ -337,46 +337,69 @@ def dip_diagnosis(
     ).withColumn("share_of_change_pct", pct("change", total))
 
 
-# Recommendation rules: metric, direction against the network mean, index bound, priority (1 = first),
-# and the action. Applied to city_scorecard rows; the last rules always apply so every city gets three.
-ACTION_RULES = [
-    ("bookings", "below", 0.8, 1, "Raise exam volume: add booking slots and local campaigns"),
-    ("growth_pct", "below", 0.0, 2, "Investigate falling visits against last year"),
-    ("aov", "below", 0.95, 3, "Train staff on lens upgrades to lift glasses order value"),
-    ("premium_pct", "below", 0.9, 4, "Promote aspheric lenses to raise premium share"),
-    ("cpa", "above", 1.2, 5, "Cut or retarget ad spend: cost per booking above network"),
-    ("brand_clicks", "below", 0.8, 6, "Strengthen local brand search presence"),
-    ("bookings", "any", None, 7, "Keep monitoring exam volume monthly"),
-    ("aov", "any", None, 8, "Keep monitoring glasses order value monthly"),
-    ("cpa", "any", None, 9, "Keep monitoring ad cost per booking monthly"),
-]
-
-
-def action_items(scorecard: DataFrame, revenue: DataFrame, rules: Sequence[tuple] = ACTION_RULES, k: int = 5) -> DataFrame:
-    """Three to five prioritised recommendations per city with an estimated revenue impact.
-
-    ``revenue`` is ``(city, revenue_12m)``. The impact of a rule is the
-    city's revenue times its relative gap to the network on that metric
-    (0 for always-on monitoring rules).
+# What to do about each scorecard metric.
+ACTIONS = {
+    "bookings": "Fill more exam slots: open extra hours and run local campaigns",
+    "growth_pct": "Win back the visits lost since last year",
+    "aov": "Train staff on lens upgrades to lift glasses order value",
+    "premium_pct": "Offer aspheric lenses first",
+    "cpa": "Cut or retarget ads: a booking costs more than in the network",
+}
+
+
+def city_sales(lines: DataFrame, stores: DataFrame, as_of: date = DEFAULTS.as_of, exclude: Sequence[str] = DEFAULTS.excluded_stores) -> DataFrame:
+    """Per store city over the last 12 months: revenue, glasses_revenue, shaped_lines and premium_gap.
+
+    shaped_lines are glasses with aspheric or spherical lenses, premium_gap is how much more a line
+    with aspheric ones brings on average, 0 if it brings less.
     """
-    spark = scorecard.sparkSession
-    rule_df = spark.createDataFrame(
-        [(m, d, float(t) if t is not None else None, p, a) for m, d, t, p, a in rules],
-        "metric string, direction string, bound double, priority int, action string",
-    )
-    hits = scorecard.join(F.broadcast(rule_df), "metric", "inner").filter(
-        (F.col("direction") == "any")
-        | ((F.col("direction") == "below") & (F.col("metric") == "growth_pct") & (F.col("value") < F.col("bound")))
-        | ((F.col("direction") == "below") & (F.col("metric") != "growth_pct") & (F.col("index") < F.col("bound")))
-        | ((F.col("direction") == "above") & (F.col("index") > F.col("bound")))
-    )
-    gap = F.when(F.col("direction") == "any", F.lit(0.0)).otherwise(F.abs(F.lit(1.0) - F.coalesce("index", F.lit(1.0))))
-    scored = hits.join(revenue, "city", "left").withColumn(
-        "revenue_impact", F.coalesce(F.col("revenue_12m"), F.lit(0.0)) * gap
+    start, end = trailing_months(as_of, 12)
+    dim = store_city_dim(stores, exclude, drop_excluded_city=True).withColumnRenamed("pos", "sale_team")
+    glasses, build = F.col("is_glasses") == 1, F.col("product_construction")
+
+    def of(kind: str) -> Column:
+        return F.when(glasses & (build == kind), F.col(PRICE))
+
+    return (
+        sale_lines(lines, since=start, until=end)
+        .join(dim, "sale_team", "inner")
+        .groupBy("city")
+        .agg(
+            F.sum(PRICE).cast("double").alias("revenue"),
+            F.sum(F.when(glasses, F.col(PRICE))).cast("double").alias("glasses_revenue"),
+            _count_if(glasses & build.isin("Asfera", "Sfera")).alias("shaped_lines"),
+            F.greatest(F.avg(of("Asfera")) - F.avg(of("Sfera")), F.lit(0)).cast("double").alias("premium_gap"),
+        )
     )
-    rank = F.row_number().over(Window.partitionBy("city").orderBy("priority", "metric"))
+
+
+def action_items(scorecard: DataFrame, sales: DataFrame, step: float = 0.05) -> DataFrame:
+    """Three to five recommendations per city, the one that brings most money first.
+
+    Each impact is what a year would bring if that metric alone changed. Visits rise by ``step``.
+    Order value and premium share reach the network's mean, or rise by ``step`` where they are near
+    or above it. Visits lost since last year come back, and ad cost per booking falls to the mean;
+    cities that are not behind there don't get that advice. ``sales`` is from :func:`city_sales`.
+    """
+    value, mean = F.col("value"), F.col("network_mean")
+    visits_of_city = F.max(F.when(F.col("metric") == "bookings", value)).over(Window.partitionBy("city"))
+    points = F.least(F.greatest(mean - value, F.lit(100 * step)), 100 - value)
+    impacts = {
+        "bookings": F.coalesce(F.col("revenue") * step, F.lit(0.0)),
+        "growth_pct": F.when((value < 0) & (value > -100), F.col("revenue") * -value / (100 + value)),
+        "aov": F.coalesce(F.col("glasses_revenue") * F.greatest(safe_div(mean, value) - 1, F.lit(step)), F.lit(0.0)),
+        "premium_pct": F.coalesce(F.col("shaped_lines") * points / 100 * F.col("premium_gap"), F.lit(0.0)),
+        "cpa": F.when(value > mean, (value - mean) * F.col("_visits")),
+    }
+    advice = [
+        F.when(F.col("metric") == m, F.struct(F.lit(ACTIONS[m]).alias("action"), impact.alias("revenue_impact"))) for m, impact in impacts.items()
+    ]
+    rank = F.row_number().over(Window.partitionBy("city").orderBy(F.col("revenue_impact").desc(), "metric"))
     return (
-        scored.withColumn("rank", rank.cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("city", "rank", "priority", "metric", "action", "value", "index", "revenue_impact")
+        scorecard.withColumn("_visits", visits_of_city)
+        .join(sales, "city", "left")
+        .select("city", "metric", "value", "index", F.coalesce(*advice).alias("_advice"))
+        .select("city", "metric", "value", "index", "_advice.*")
+        .filter(F.col("revenue_impact").isNotNull())
+        .select("city", rank.cast("int").alias("rank"), "metric", "action", "value", "index", "revenue_impact")
     )

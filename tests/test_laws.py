@@ -114,6 +114,21 @@ def test_action_items_give_three_to_five_per_city(spark, sf001):
         assert all(r["revenue_impact"] >= 0 for r in items)
 
 
+def test_impact_comes_from_the_metric_itself(spark):
+    from eyeledger.plans.strategy import action_items
+
+    # Made up for the test: "P" is behind in everything, "Q" in nothing and has no sales yet.
+    metrics = {"bookings": (100.0, 90.0, 95.0), "growth_pct": (-20.0, 5.0, -7.5), "aov": (400.0, 600.0, 500.0), "premium_pct": (30.0, 50.0, 40.0), "cpa": (12.0, 8.0, 10.0)}
+    rows = [(city, m, v[i], v[2], v[i] / v[2]) for m, v in metrics.items() for i, city in enumerate("PQ")]
+    scorecard = spark.createDataFrame(rows, "city string, metric string, value double, network_mean double, index double")
+    sales = spark.createDataFrame([("P", 80_000.0, 60_000.0, 50, 200.0)], "city string, revenue double, glasses_revenue double, shaped_lines long, premium_gap double")
+    got = action_items(scorecard, sales).orderBy("city", "rank").collect()
+    assert [(r["metric"], round(r["revenue_impact"], 6)) for r in got if r["city"] == "P"] == [
+        ("growth_pct", 20_000), ("aov", 15_000), ("bookings", 4_000), ("premium_pct", 1_000), ("cpa", 200)
+    ]
+    assert [(r["metric"], r["revenue_impact"]) for r in got if r["city"] == "Q"] == [("aov", 0), ("bookings", 0), ("premium_pct", 0)]
+
+
 def test_shares_sum_to_one_hundred(spark, sf001):
     for job, keys, col in (
         (jobs.source_mix, ["pos", "month"], "share_pct"),
