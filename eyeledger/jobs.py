@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eyeledger.params import DEFAULTS, md5_hex
 from eyeledger.plans import (
     bookings,
     customers,
@@ -492,8 +493,8 @@ def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def _embeddings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = _landed(spark, data_dir)
     edges = graph.interaction_edges(t.bookings, t.lines, t.customers)
-    # Keyed by the input files: a rerun over the same inputs resumes from (or reuses) the stored iterations.
-    key = fingerprint(spark, data_dir, ["exam_bookings", "order_lines", "customer_profiles"])
+    # Keyed by input files and parameters: a rerun over the same ones resumes from (or reuses) the stored iterations.
+    key = fingerprint(spark, data_dir, ["exam_bookings", "order_lines", "customer_profiles"]) + "-" + md5_hex(repr(DEFAULTS))
     state = shared_folder(spark, f"graph_embeddings/{key}")
     return graph.graph_embeddings(edges, state), edges
 
