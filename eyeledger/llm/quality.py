@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
-# The last characters of a word and the blank behind it: endings, closing marks and strings of symbols.
-WORD_END = r"[^\x20\x09-\x0D]{1,2}[\x20\x09-\x0D]"
+# Three characters from each place of a text on; looking ahead lets neighbours overlap.
+GRAM = r"(?s)(?=(...))"
 
 
 def following(values: Column) -> Column:
@@ -66,6 +66,11 @@ def repeated_words(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(again, lambda p: F.array(p, p + 1, p + 2)))))
 
 
+def ngrams(text: Column) -> Column:
+    """All runs of three characters of a text, blanks and line ends included."""
+    return F.regexp_extract_all(text, F.lit(GRAM), F.lit(1))
+
+
 def bucket(gram: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int")
 
@@ -80,7 +85,7 @@ def fit_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trus
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
     marked = documents.select("doc_id", "text").join(F.broadcast(chosen.withColumn("_trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        marked.select(F.explode(F.regexp_extract_all("text", F.lit(WORD_END), F.lit(0))).alias("gram"), F.coalesce("_trusted", F.lit(0)).alias("one"))
+        marked.select(F.explode(ngrams(F.col("text"))).alias("gram"), F.coalesce("_trusted", F.lit(0)).alias("one"))
         .groupBy(bucket(F.col("gram"), buckets).alias("bucket"))
         .agg(F.count("one").alias("raw"), F.sum("one").alias("target"))
     )
@@ -92,7 +97,7 @@ def fit_ratios(documents: DataFrame, trusted: DataFrame, buckets: int, most_trus
 
 
 def judge(
-    documents: DataFrame, trusted: DataFrame, threshold: float = -0.5, buckets: int = 1 << 14, most_trusted: int = 20_000, smoothing: float = 20.0
+    documents: DataFrame, trusted: DataFrame, threshold: float = -0.2, buckets: int = 1 << 14, most_trusted: int = 20_000, smoothing: float = 20.0
 ) -> DataFrame:
     """Add the text rules, ``likelihood_ratio`` and ``kept`` to ``documents`` (doc_id, text).
 
@@ -102,14 +107,13 @@ def judge(
     names of results are replaced; repeated rows are judged alike; a null doc_id is never trusted.
     """
     ratios = F.lit(np.array(fit_ratios(documents, trusted, buckets, most_trusted, smoothing)))
-    grams = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_END), F.lit(0))
     total = F.aggregate("_grams", F.lit(0.0), lambda s, g: s + F.get(ratios, bucket(g, buckets)))
     # A filter on a column that is not a plain function of the row stays above this projection;
     # moved below it, it would work out every expression a second time.
     in_place = F.monotonically_increasing_id() >= 0
     return (
         add_text_rules(documents)
-        .withColumn("_grams", grams)
+        .withColumn("_grams", ngrams(F.coalesce("text", F.lit(""))))
         .withColumn("likelihood_ratio", total / F.greatest(F.size("_grams"), F.lit(1)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold) & in_place)
         .drop("_grams")

@@ -199,6 +199,18 @@ def test_quality_keeps_texts_like_trusted_ones(spark, empty):
     assert judge(empty, trusted).count() == 0
 
 
+def test_quality_reads_whole_words(spark):
+    draw = np.random.default_rng(6)
+    words = ["alder", "birch", "cedar", "maple", "willow", "hazel", "rowan", "aspen", "linden"] + [f"tree{c}" for c in "abcdefghijklmnop"]
+    # Junk made up for the test: symbols before or inside each word, never at its end.
+    spoilt = [lambda w: w, lambda w: "$$$" + w, lambda w: w[:2] + "###" + w[2:], lambda w: w, lambda w: w]
+    texts = [" ".join(spoilt[i % 5](w) for w in draw.choice(words, 120)) for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = {i for i in range(200) if i % 5 not in (1, 2)}
+    trusted = spark.createDataFrame([(i,) for i in good if i < 100], "doc_id long")
+    assert {r["doc_id"] for r in judge(table, trusted).where("kept").collect()} == good
+
+
 def test_near_duplicates_equal_all_pairs(table, empty, rows):
     texts = dict((r[0], r[1] or "") for r in rows)
 
