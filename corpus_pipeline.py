@@ -18,7 +18,8 @@ from eyeledger.llm.quality import judge
 from eyeledger.llm.queries import tokenizer_file
 from eyeledger.session import run_folder
 
-LEAST_LANGUAGE_SCORE = 0.25
+# A text that shares nothing with the learned languages scores about 0.5; texts in one of them score more.
+LEAST_LANGUAGE_SCORE = 0.52
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

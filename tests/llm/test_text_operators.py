@@ -3,6 +3,7 @@
 Every table has nulls, empty texts, repeated rows, one long text and a column with a clashing name.
 """
 
+import base64
 import os
 import re
 import zlib
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from eyeledger.llm.archives import CHUNK, base32, read_archives, write_archives
 from eyeledger.llm.components import components
 from eyeledger.llm.elias_fano import EliasFano, encode
@@ -245,6 +247,26 @@ def test_language_of_held_out_texts(spark):
     assert all(r["lang_pred"] == ("und" if r["doc_id"] >= 900 else r["lang"]) and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_language_stage_keeps_learned_languages_only(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = docs.where("doc_id % 3 = 0 AND n_chars >= 100").withColumn("lang", F.lit(None).cast("string"))
+    draw = np.random.default_rng(7)
+    # Foreign and random texts made up for the test.
+    foreign = [
+        "Новый магазин открылся в центре города и работает каждый день",
+        "新店已经在市中心开业，每天营业，欢迎光临",
+        "Το νέο κατάστημα άνοιξε στο κέντρο της πόλης",
+        "Nowy salon został otwarty w centrum miasta i jest czynny codziennie od rana do wieczora",
+        base64.b64encode(draw.bytes(600)).decode(),
+        " ".join("".join(draw.choice(list("qwertyuiopasdfghjklzxcvbnm"), 6)) for _ in range(80)),
+    ]
+    odd = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(foreign)], "doc_id long, text string")
+    table = docs.where("doc_id % 3 > 0").unionByName(held_out).unionByName(odd, allowMissingColumns=True)
+    kept = known_languages(spark, table, sf001)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.where("doc_id % 3 = 0").count() >= 0.99 * held_out.count()
+
+
 def test_fingerprints_follow_edits(table, empty, rows):
     draw = np.random.default_rng(4)
     text = "".join(draw.choice(list("abcdefgh "), 4000))
