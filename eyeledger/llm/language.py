@@ -62,13 +62,16 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = 500, landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Fit on at most ``per_language`` texts of each language of ``labelled`` (text, lang).
+    """Fit on at most ``per_language`` different texts of each language of ``labelled`` (text, lang).
 
-    The texts with the lowest hashes are taken. Rows without text or lang are left out.
+    The texts with the lowest hashes are taken, each once however many copies there are. Rows
+    without text or lang are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    rows = usable.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).orderBy("_n", "lang").collect()
+    order = Window.partitionBy("lang").orderBy("_hash")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("_hash"))
+    chosen = usable.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    texts_once = usable.join(F.broadcast(chosen), ["lang", "_hash"]).groupBy("_n", "lang").agg(F.min("text").alias("text"))
+    rows = texts_once.orderBy("_n", "lang").collect()
     languages = sorted({r["lang"] for r in rows})
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))

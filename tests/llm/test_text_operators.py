@@ -247,6 +247,13 @@ def test_language_of_held_out_texts(spark):
     assert all(r["lang_pred"] == ("und" if r["doc_id"] >= 900 else r["lang"]) and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_language_sample_takes_each_text_once(spark):
+    rows = [(f"{w} {i} {w}", w[:1]) for i in range(30) for w in ("alpha", "beta")]
+    once = fit(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    copied = fit(spark.createDataFrame(rows * 7, "text string, lang string"), per_language=20)
+    assert once.languages == copied.languages and np.array_equal(once.weights, copied.weights)
+
+
 def test_language_stage_keeps_learned_languages_only(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = docs.where("doc_id % 3 = 0 AND n_chars >= 100").withColumn("lang", F.lit(None).cast("string"))
