@@ -18,6 +18,7 @@ from eyeledger.llm.near_duplicates import group_near_duplicates
 from eyeledger.llm.packing import pack
 from eyeledger.llm.quality import judge
 from eyeledger.llm.sharding import shard_rows
+from eyeledger.llm.similarity_join import join_similar
 from eyeledger.llm.token_counts import count_tokens
 from eyeledger.llm.token_files import read_token_files, write_token_files
 from eyeledger.session import run_folder
@@ -84,6 +85,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(documents(spark, folder), words=2)
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document whose three-word shingles agree to 90 % with another's."""
+    return join_similar(documents(spark, folder), words=3, percent=90)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back: length, digest and kind of every record."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
