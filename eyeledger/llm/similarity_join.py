@@ -10,6 +10,7 @@ sets are compared for the rest alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +79,13 @@ def in_order(order: int, percent: int, reach: int) -> Column:
     return F.slice(hashed, F.lit(1), (F.floor(size * (100 - percent) / 100) + F.floor(size * reach / 100) + 1).cast("int"))
 
 
+def size_classes(size: Column, percent: int) -> Column:
+    """Two neighbouring classes of set sizes; sets similar enough in size have one in common."""
+    step = math.log(100 / min(percent, 99.9)) * (1 + 1e-9)
+    lower = F.floor(F.log(size) / F.lit(step))
+    return F.array(lower, lower + 1)
+
+
 def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``documents`` (integer doc_id, text).
 
@@ -109,11 +117,13 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         prefixes = sets.join(candidates, "doc_id").select("doc_id", F.size("shingles").alias("n_shingles"), in_order(order, percent, REACH).alias("prefix"))
         candidates = written(passing(prefixes, percent, REACH), f"candidates-{order}")
 
-    # Every link's two ends share a shingle of their shortest prefixes. All that share one are compared with
-    # one of them, their center; pairs that this leaves open are found by what they share besides it.
+    # Every link's two ends share a shingle of their shortest prefixes, and a size class. All that share both are
+    # compared with one of them, their center; pairs that this leaves open are found by what they share besides it.
     left = sets.join(candidates, "doc_id")
-    shortest = F.slice("shingles", F.lit(1), (F.floor(F.size("shingles") * (100 - percent) / 100) + 1).cast("int"))
-    members = left.select("doc_id", F.explode(shortest).alias("bucket"))
+    size = F.size("shingles")
+    shortest = F.slice("shingles", F.lit(1), (F.floor(size * (100 - percent) / 100) + 1).cast("int"))
+    members = left.select("doc_id", size_classes(size, percent).alias("classes"), F.explode(shortest).alias("shingle"))
+    members = members.select("doc_id", F.explode("classes").alias("class"), "shingle").select("doc_id", F.xxhash64("class", "shingle").alias("bucket"))
     members = written(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"), "members")
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centers = members.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("center"))
