@@ -24,9 +24,10 @@ from eyeledger.llm.near_duplicates import SLICE_BYTES, compare, full_sets, mix,
 from eyeledger.session import run_folder
 
 # How far prefixes reach beyond the shortest possible ones, in percent of a set: in the first order,
-# which all documents go through, and in the others.
-FIRST_REACH, REACH = 5, 20
-MORE_ORDERS = (1, 2)
+# which all documents go through, and in the second.
+FIRST_REACH, REACH = 5, 15
+# Ids or pairs of ids that may be sent to all executors at once: 16 MB at most.
+SENT_ROWS = 1_000_000
 
 
 def prefix_length(size, percent: int, reach: int):
@@ -79,6 +80,11 @@ def in_order(order: int, percent: int, reach: int) -> Column:
     return F.slice(hashed, F.lit(1), (F.floor(size * (100 - percent) / 100) + F.floor(size * reach / 100) + 1).cast("int"))
 
 
+def sent_whole(ids: DataFrame) -> DataFrame:
+    """Stored rows of one or two ids, marked to be sent to all executors while they are few; else to be shuffled."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def size_classes(size: Column, percent: int) -> Column:
     """Two neighbouring classes of set sizes; sets similar enough in size have one in common."""
     step = math.log(100 / min(percent, 99.9)) * (1 + 1e-9)
@@ -112,33 +118,30 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # A smaller set has no room for a difference: its only links are to equal sets.
     able = first.where(F.col("n_shingles") >= -(-percent // max(1, 100 - percent)))
     candidates = written(passing(able, percent, FIRST_REACH), "candidates")
-    sets = written(full_sets(texts.join(candidates, "doc_id").dropDuplicates(["doc_id"]), words), "sets")
-    for order in MORE_ORDERS:
-        prefixes = sets.join(candidates, "doc_id").select("doc_id", F.size("shingles").alias("n_shingles"), in_order(order, percent, REACH).alias("prefix"))
-        candidates = written(passing(prefixes, percent, REACH), f"candidates-{order}")
+    sets = full_sets(texts.join(sent_whole(candidates), "doc_id").dropDuplicates(["doc_id"]), words)
+    sets = written(sets.withColumn("prefix", in_order(1, percent, REACH)), "sets")
+    candidates = written(passing(sets.select("doc_id", F.size("shingles").alias("n_shingles"), "prefix"), percent, REACH), "fewer-candidates")
+    sets = written(sets.join(sent_whole(candidates), "doc_id").select("doc_id", "shingles", in_order(2, percent, 0).alias("prefix")), "fewer-sets")
 
     # Every link's two ends share a shingle of their shortest prefixes, and a size class. All that share both are
     # compared with one of them, their center; pairs that this leaves open are found by what they share besides it.
-    left = sets.join(candidates, "doc_id")
     size = F.size("shingles")
     shortest = F.slice("shingles", F.lit(1), (F.floor(size * (100 - percent) / 100) + 1).cast("int"))
-    members = left.select("doc_id", size_classes(size, percent).alias("classes"), F.explode(shortest).alias("shingle"))
+    members = sets.select("doc_id", size_classes(size, percent).alias("classes"), F.explode(shortest).alias("shingle"))
     members = members.select("doc_id", F.explode("classes").alias("class"), "shingle").select("doc_id", F.xxhash64("class", "shingle").alias("bucket"))
     members = written(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"), "members")
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centers = members.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("center"))
     stars = members.join(centers, "bucket").where("center <> doc_id").select("center", F.col("doc_id").alias("other")).distinct()
-    stars = written(compare(stars, sets, percent), "stars")
+    stars = written(compare(sent_whole(written(stars, "stars")), sets, percent), "compared")
     labels = components(stars.where("linked"), "center", "other")
 
-    # These pairs too must share a shingle in each order's shortest prefix before their sets are compared.
-    orders = written(left.select("doc_id", *[in_order(o, percent, 0).alias(f"order_{o}") for o in MORE_ORDERS]), "orders")
-    rest = remaining_pairs(stars, labels, sets, percent)
+    # The open pairs, too, must share a shingle in one more order before their sets are compared.
+    rest = written(remaining_pairs(stars, labels, sets, percent), "rest")
     for end in ("center", "other"):
-        rest = rest.join(orders.select(F.col("doc_id").alias(end), *[F.col(f"order_{o}").alias(f"{end}_{o}") for o in MORE_ORDERS]), end)
-    for order in MORE_ORDERS:
-        rest = rest.where(F.arrays_overlap(f"center_{order}", f"other_{order}"))
-    more = written(compare(written(rest.select("center", "other"), "rest"), sets, percent), "more").where("linked")
+        rest = rest.join(sets.select(F.col("doc_id").alias(end), F.col("prefix").alias(f"of_{end}")), end)
+    rest = written(rest.where(F.arrays_overlap("of_center", "of_other")).select("center", "other"), "fewer-rest")
+    more = written(compare(sent_whole(rest), sets, percent), "more").where("linked")
     groups = components(labels.select("node", "component").union(more.select("center", "other")), "node", "component") if more.take(1) else labels
 
     grouped = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
