@@ -16,8 +16,10 @@ from eyeledger.plans import (
     customers,
     geo,
     graph,
+    landing,
     marketing,
     marts,
+    persons,
     products,
     exports,
     refresh,
@@ -25,6 +27,7 @@ from eyeledger.plans import (
     scopes,
     statistics,
     strategy,
+    workbooks,
 )
 from eyeledger.session import run_folder, shared_folder
 from eyeledger.sources.schemas import EXAM_BOOKINGS
@@ -560,6 +563,62 @@ def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(out)
 
 
+# ------------------------------------------------------------------ landed data
+
+
+def landing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the landed tables, keep failing rows in a new quarantine folder, return the counts."""
+    t = _landed(spark, data_dir)
+    return landing.landing_quality(t.bookings, t.lines, t.customers, t.footfall, t.stores, run_folder(spark, "quarantine"))
+
+
+def enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all real bookings as the table that later reports read, and return it."""
+    t = _landed(spark, data_dir)
+    enriched = landing.enrich_bookings(t.bookings, t.customers, t.stores)
+    return landing.store_enriched_bookings(enriched, run_folder(spark, "enriched-bookings"))
+
+
+def matrix_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return workbooks.matrix_history(t.sheet_cells, t.stores)
+
+
+def basket_lens_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.basket_lens_trends(matrix_history(spark, data_dir))
+
+
+def lens_mix_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly lens mix as CSV files per city under Polish headers, and return it."""
+    t = _landed(spark, data_dir)
+    mix = products.lens_mix(t.lines, t.stores)
+    exports.export_delimited(exports.labelled(mix, exports.LENS_MIX_HEADERS), run_folder(spark, "lens-mix"))
+    return mix
+
+
+# ------------------------------------------------------------------ persons
+
+
+def client_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return persons.client_360(t.bookings, t.lines, t.customers, t.phone_orders)
+
+
+def winback_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return persons.winback_contacts(t.bookings, t.lines, t.customers, t.phone_orders)
+
+
+def exam_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return persons.exam_to_order(t.bookings, t.lines, t.phone_orders)
+
+
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return persons.key_overlap(t.bookings, t.lines, t.phone_orders)
+
+
 # ------------------------------------------------------------------ streams
 
 

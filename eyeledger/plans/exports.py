@@ -80,6 +80,18 @@ EVENTS_HEADERS = {
 }
 
 
+# Polish display headers of the lens mix export.
+LENS_MIX_HEADERS = {
+    "month": "Miesiąc",
+    "attribute": "Cecha soczewki",
+    "name": "Nazwa",
+    "lines": "Liczba par",
+    "share_pct": "Udział %",
+    "revenue": "Przychód",
+    "avg_price": "Średnia cena",
+}
+
+
 def labelled(df: DataFrame, labels: dict[str, str], keep: tuple[str, ...] = ("city",)) -> DataFrame:
     """The labelled columns under their display headers, plus ``keep`` columns unchanged."""
     return df.select(*keep, *[F.col(c).alias(h) for c, h in labels.items()])

@@ -220,3 +220,43 @@ def space_productivity(
     return out.withColumn("revenue_per_m2", safe_div(F.col("glasses_revenue").cast("double"), "m2_sala")).withColumn(
         "bookings_per_m2", safe_div("bookings", "m2_sala")
     )
+
+
+# Names that readers outside the data team know, by lens attribute and code.
+LENS_NAMES = {
+    "construction": {"Sfera": "Standard", "Asfera": "Premium"},
+    "index": {"1.5": "Basic", "1.6": "Slim", "1.67": "Ultra-Slim", "1.74": "Invisible"},
+    "offer": {"Blue Block": "Digital Protection", "Relax": "Comfort Vision", "Classic": "Essential"},
+}
+
+
+def lens_mix(
+    lines: DataFrame,
+    stores: DataFrame,
+    since: date = DEFAULTS.since,
+    exclude: Sequence[str] = DEFAULTS.excluded_stores,
+    names: dict[str, dict[str, str]] = LENS_NAMES,
+) -> DataFrame:
+    """Glasses lines per city, month, lens attribute and business name; codes with the same name count together."""
+    g = glasses_at_stores(lines, stores, since, None, exclude)
+    code = {a: F.col(f"product_{a}") for a in names} | {"index": F.translate("product_index", ",", ".")}
+    # Codes without a name keep their own text.
+    written = {a: F.when(F.col(f"product_{a}") == "", None).otherwise(F.col(f"product_{a}")) for a in names}
+
+    def name(attribute: str) -> Column:
+        known = F.create_map(*[F.lit(x) for pair in names[attribute].items() for x in pair])
+        return F.coalesce(F.try_element_at(known, code[attribute]), written[attribute], F.lit("unknown"))
+
+    each = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), name(a).alias("name")) for a in names]))
+    named = g.select("city", "month", PRICE, each.alias("lens")).groupBy("city", "month", "lens.attribute", "lens.name")
+    mix = named.agg(F.count(F.lit(1)).alias("lines"), F.sum(PRICE).alias("revenue"), exact_mean(PRICE).alias("avg_price"))
+    return mix.select(
+        "city",
+        "month",
+        "attribute",
+        "name",
+        "lines",
+        pct("lines", F.sum("lines").over(Window.partitionBy("city", "month", "attribute"))).alias("share_pct"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        "avg_price",
+    )

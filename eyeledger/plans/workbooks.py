@@ -14,17 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eyeledger.operators.clean import domestic_stores
 from eyeledger.operators.measures import change_pct
+from eyeledger.params import DEFAULTS
+from eyeledger.plans.reviews import resolve_labels
 
 # Row labels that are not stores: totals, header repeats and filter notes of the exports.
 NON_STORE_LABEL = r"(?i)^\s*(suma|total|razem|sklep|salon|store|filtr.*|filter.*|uwaga.*)\s*$"
 
 
-def year_header(header: Column) -> Column:
-    """A 4-digit year header as the first day of that year; NULL for anything else."""
-    return F.when(header.rlike(r"^\d{4}$"), F.make_date(header.cast("int"), F.lit(1), F.lit(1)))
-
-
 def year_month_header(header: Column) -> Column:
     """``YYYY`` as January and ``YYYY.N`` as month N + 1 (N from 1 to 11); NULL for anything else."""
     year = F.regexp_extract(header, r"^(\d{4})(\.(\d{1,2}))?$", 1)
@@ -51,14 +49,6 @@ def melt(wide: DataFrame, label: str) -> DataFrame:
     ).select("label", "cell.header", "cell.value")
 
 
-def unpivot_years(long: DataFrame, exclude_labels: Sequence[str] = ()) -> DataFrame:
-    """``(store, year_start, value)`` of a store-by-year matrix in long ``(label, header, value)`` form."""
-    rows = _store_rows(long, "label", exclude_labels).withColumn("period", year_header(F.col("header")))
-    return rows.filter(F.col("period").isNotNull() & F.col("value").isNotNull()).select(
-        F.trim("label").alias("store"), F.col("period").alias("year_start"), F.col("value").try_cast("double").alias("value")
-    ).filter(F.col("value").isNotNull())
-
-
 def unpivot_year_months(long: DataFrame, exclude_labels: Sequence[str] = ()) -> DataFrame:
     """``(store, month, value)`` of a store-by-month matrix in long ``(label, header, value)`` form."""
     rows = _store_rows(long, "label", exclude_labels).withColumn("period", year_month_header(F.col("header")))
@@ -72,19 +62,48 @@ def lens_volume_unpivot(wide: DataFrame, label: str = "store", exclude_labels: S
     return unpivot_year_months(melt(wide, label), exclude_labels).withColumnRenamed("value", "volume")
 
 
-def basket_lens_trends(basket_wide: DataFrame, lens_wide: DataFrame, label: str = "store") -> DataFrame:
-    """Basket value per store and year with year-on-year growth, and lens volume per store and month
-    with month-on-month change, as ``(measure, store, period, value, change_pct)``."""
-    basket = unpivot_years(melt(basket_wide, label)).withColumnRenamed("year_start", "period")
-    lens = unpivot_year_months(melt(lens_wide, label)).withColumnRenamed("month", "period")
-
-    def with_change(df: DataFrame, measure: str, step_months: int) -> DataFrame:
-        prev = df.select("store", F.add_months("period", step_months).alias("period"), F.col("value").alias("_prev"))
-        return df.join(prev, ["store", "period"], "left").select(
-            F.lit(measure).alias("measure"), "store", "period", "value", change_pct("value", "_prev").alias("change_pct")
-        )
-
-    return with_change(basket, "basket_value", 12).unionByName(with_change(lens, "lens_volume", 1))
+def period_start(kind: Column, header: Column) -> Column:
+    """First day of a matrix column's period: a year in basket matrices, a month in lens matrices, else NULL."""
+    year = F.regexp_extract(header, r"^(\d{4})(\.([1-9]|1[01]))?$", 1).try_cast("int")
+    later = F.regexp_extract(header, r"^(\d{4})(\.([1-9]|1[01]))?$", 3)
+    month = F.when(later == "", 1).when(kind == "lens", later.try_cast("int") + 1)
+    return F.when(kind.isin("basket", "lens") & year.isNotNull() & month.isNotNull(), F.make_date(year, month, F.lit(1)))
+
+
+def plain_number(text: Column) -> Column:
+    """A decimal number as displayed, such as '1 044,25'; NULL for any other text."""
+    bare = F.translate(F.regexp_replace(text, r"[\s\u00A0\u2007\u202F]", ""), ",", ".")
+    return F.when(bare.rlike(r"^[+-]?\d+(\.\d+)?$"), bare.try_cast("double"))
+
+
+def matrix_history(cells: DataFrame, stores: DataFrame, exclude: Sequence[str] = DEFAULTS.excluded_stores) -> DataFrame:
+    """One value per kind, store and period from all matrices; the latest export that has one wins.
+
+    Row 0 of a workbook holds its period headers, column 0 its store labels. Only cells with a value at a
+    known store and period are merged, so blanks and texts never replace one.
+    """
+    cells = cells.distinct()
+    headers = cells.filter("row_no = 0 AND col_no > 0").select("workbook_id", "col_no", period_start(F.col("kind"), F.col("cell")).alias("period"))
+    labels = cells.filter("row_no > 0 AND col_no = 0").select("workbook_id", "row_no", F.col("cell").alias("label"))
+    known = domestic_stores(stores, exclude).select("pos_code")
+    resolved = resolve_labels(labels.filter("label IS NOT NULL"), stores).join(known, "pos_code")
+    rows = labels.join(resolved, "label").select("workbook_id", "row_no", F.col("pos_code").alias("pos"))
+    values = cells.filter("row_no > 0 AND col_no > 0").withColumn("value", plain_number(F.col("cell"))).filter("value IS NOT NULL")
+    placed = values.join(headers.filter("period IS NOT NULL"), ["workbook_id", "col_no"]).join(rows, ["workbook_id", "row_no"])
+    latest = F.max(F.struct("exported_on", "workbook_id", "row_no", "col_no", "value"))
+    merged = placed.groupBy("kind", "pos", "period").agg(latest.alias("latest"), F.count_distinct("workbook_id").alias("workbooks"))
+    return merged.select("kind", "pos", "period", "latest.value", "latest.exported_on", "workbooks")
+
+
+def basket_lens_trends(history: DataFrame) -> DataFrame:
+    """Basket value per store and year, and lens volume per store and month, with the change in percent
+    from the year or month before."""
+    step = F.when(F.col("kind") == "basket", 12).otherwise(1)
+    before = history.select("kind", "pos", F.add_months("period", step).alias("period"), F.col("value").alias("before"))
+    measure = F.when(F.col("kind") == "basket", "basket_value").otherwise("lens_volume")
+    return history.join(before, ["kind", "pos", "period"], "left").select(
+        measure.alias("measure"), "pos", "period", "value", change_pct("value", "before").alias("change_pct")
+    )
 
 
 def ingest_workbooks(cells: DataFrame, exclude_labels: Sequence[str] = ()) -> DataFrame:

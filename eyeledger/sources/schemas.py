@@ -164,6 +164,8 @@ STORE_DIRECTORY = _schema(
 
 ZIP_CENTROIDS = _schema(("zip_prefix", S), ("lat", D), ("lng", D))
 
+SHEET_CELLS = _schema(("workbook_id", L), ("kind", S), ("exported_on", DT), ("row_no", L), ("col_no", L), ("cell", S))
+
 LANDED = {
     "exam_bookings": EXAM_BOOKINGS,
     "order_lines": ORDER_LINES,
@@ -177,6 +179,7 @@ LANDED = {
     "store_reviews": STORE_REVIEWS,
     "store_directory": STORE_DIRECTORY,
     "zip_centroids": ZIP_CENTROIDS,
+    "sheet_cells": SHEET_CELLS,
 }
 
 # Typed raw copy of current booking visits (date text parsed once).

@@ -79,6 +79,10 @@ class Landed:
     def stores(self) -> DataFrame:
         return self.table("store_directory")
 
+    @property
+    def sheet_cells(self) -> DataFrame:
+        return self.table("sheet_cells")
+
     @property
     def zip_centroids(self) -> DataFrame:
         return self.table("zip_centroids")

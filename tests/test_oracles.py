@@ -8,8 +8,10 @@ from eyeledger.plans import (
     customers_sql,
     geo_sql,
     graph_sql,
+    landing_sql,
     marketing_sql,
     marts_sql,
+    persons_sql,
     products_sql,
     reviews_sql,
     statistics_sql,
@@ -65,6 +67,13 @@ CASES = {
     "daily_events": (jobs.daily_events, customers_sql.DAILY_EVENTS),
     "daily_sales": (jobs.daily_sales, customers_sql.DAILY_SALES),
     "age_city_matrix": (jobs.age_city_matrix, customers_sql.AGE_CITY_MATRIX),
+    "landing_quality": (jobs.landing_quality, landing_sql.LANDING_QUALITY),
+    "enrich_bookings": (jobs.enrich_bookings, landing_sql.ENRICH_BOOKINGS),
+    "matrix_history": (jobs.matrix_history, landing_sql.MATRIX_HISTORY),
+    "lens_mix_export": (jobs.lens_mix_export, landing_sql.LENS_MIX),
+    "client_360": (jobs.client_360, persons_sql.CLIENT_360),
+    "winback_contacts": (jobs.winback_contacts, persons_sql.WINBACK_CONTACTS),
+    "exam_to_order": (jobs.exam_to_order, persons_sql.EXAM_TO_ORDER),
     "product_ranking": (jobs.product_ranking, products_sql.PRODUCT_RANKING),
     "product_velocity": (jobs.product_velocity, products_sql.PRODUCT_VELOCITY),
     "premium_share": (jobs.premium_share, products_sql.PREMIUM_SHARE),
