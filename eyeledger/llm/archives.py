@@ -173,4 +173,4 @@ def read_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     schema = "page_id string, record_type string, refers_to string, chunk int, is_last boolean, bytes_so_far long, digest_so_far string, data binary"
-    return files.select("path").repartition("path").mapInArrow(read, schema)
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(read, schema)

@@ -113,8 +113,9 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
     whole = F.floor(F.col("taken") / F.col("size")).cast("int")
     part = (F.col("taken") % F.col("size")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]"), "")
-    cut = F.when(F.col("_cut") > 0, F.array_join(F.slice(words, F.lit(1), F.greatest("_cut", F.lit(0))), " ")).otherwise(F.col("text"))
+    # Each word with the blanks before it, so that a cut text keeps its lines.
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = F.when(F.col("_cut") > 0, F.array_join(F.slice(words, F.lit(1), F.greatest("_cut", F.lit(0))), "")).otherwise(F.col("text"))
     rows = taken.withColumn("_cut", F.explode(copies)).withColumn("text", cut)
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))

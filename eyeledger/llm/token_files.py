@@ -145,5 +145,6 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    dealt = files.select("path", "start").repartition("path")
+    # A given number of partitions stays as it is; a list this small would else be read by one task.
+    dealt = files.select("path", "start").repartition(max(1, files.count()), "path")
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
