@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from eyeledger.llm.components import components
 from eyeledger.llm.encoders import release_memory, slices
-from eyeledger.llm.near_duplicates import SLICE_BYTES, compare, full_sets, mix, remaining_pairs, shingle_sets
+from eyeledger.llm.near_duplicates import SLICE_BYTES, compare, full_sets, mix, shingle_sets, with_sets
 from eyeledger.session import run_folder
 
 # How far prefixes reach beyond the shortest possible ones, in percent of a set: in the first order,
 # which all documents go through, and in the second.
 FIRST_REACH, REACH = 5, 15
+# Changes between two texts are kept up to so many times the length of the shortest prefix.
+CHANGES = 6
 # Ids or pairs of ids that may be sent to all executors at once: 16 MB at most.
 SENT_ROWS = 1_000_000
 
@@ -92,6 +94,64 @@ def size_classes(size: Column, percent: int) -> Column:
     return F.array(lower, lower + 1)
 
 
+def meet(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (center, other) with the sizes of both sets, what they share and whether that links them.
+
+    outside is the other's shortest prefix of shingles that the center lacks; changes are all shingles
+    that only one of both has, null if they are many.
+    """
+    length = F.floor(F.size("of_other") * (100 - percent) / 100).cast("int") + 1
+    sizes = [F.size("of_center").alias("n_center"), F.size("of_other").alias("n_other"), F.size(F.array_intersect("of_center", "of_other")).alias("shared")]
+    only = [F.array_sort(F.array_except("of_other", "of_center")).alias("gained"), F.array_except("of_center", "of_other").alias("lost")]
+    met = with_sets(pairs, sets).select("center", "other", *sizes, *only, length.alias("length"))
+    changes = F.when(F.size("gained") + F.size("lost") <= CHANGES * F.col("length"), F.concat("gained", "lost"))
+    met = met.select("center", "other", "n_center", "n_other", "shared", F.slice("gained", F.lit(1), F.col("length")).alias("outside"), changes.alias("changes"))
+    return met.withColumn("linked", (100 + percent) * F.col("shared") >= percent * (F.col("n_center") + F.col("n_other")))
+
+
+def closer_centers(stars: DataFrame, percent: int) -> DataFrame:
+    """(center, closer): for centers with unlinked others, their most similar link.
+
+    Edited copies of one text are closest to the text with the fewest edits, which is the better center.
+    """
+    likeness = F.col("shared") / (F.col("n_center") + F.col("n_other") - F.col("shared"))
+    found = stars.groupBy("center").agg(F.max_by("other", F.struct(likeness, "other")).alias("closer"), F.max("linked").alias("any"), F.min("linked").alias("all"))
+    return found.where("any AND NOT all").select("center", "closer")
+
+
+def open_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs (center, other) of texts of different components that met the same center and may be linked.
+
+    Two such texts share at most the smaller of their parts in the center, and what they share outside
+    it. Either that part alone is enough for a link, or they share a shingle of their outside prefixes;
+    after the first one in order they can share no more than what is left of either. For texts close to
+    the center the changes of both tell exactly what they share, so of many edited copies only links remain.
+    """
+    of = labels.select("node", "component")
+    met = stars.join(of.select(F.col("node").alias("other"), F.col("component").alias("own")), "other", "left")
+    met = met.join(of.select(F.col("node").alias("center"), F.col("component").alias("main")), "center", "left")
+    met = met.select("center", "other", "n_other", "shared", "outside", "changes", F.coalesce("own", "other").alias("own"), F.coalesce("main", "center").alias("main"))
+    groups = met.groupBy("center").agg(F.count("*").alias("n"), F.max(F.col("own") != F.col("main")).alias("open"), F.min("n_other").alias("least"))
+    met = met.join(groups.where("open AND n > 1").select("center", "least"), "center")
+
+    def pairs(rows: DataFrame, keys: list[str], further: Column) -> DataFrame:
+        apart = rows.where("own <> main").select(*keys, *[F.col(c).alias(f"y_{c}") for c in rows.columns if c not in keys])
+        both = rows.join(apart, keys).where("own <> y_own AND (own = main OR other < y_other)")
+        together = F.least("shared", "y_shared") + further
+        both = both.where((100 + percent) * together >= percent * (F.col("n_other") + F.col("y_n_other")))
+        differing = F.size("changes") + F.size("y_changes") - 2 * F.size(F.array_intersect("changes", "y_changes"))
+        known = F.when(F.col("changes").isNotNull() & F.col("y_changes").isNotNull(), (F.col("n_other") + F.col("y_n_other") - differing) / 2)
+        both = both.where(F.coalesce((100 + percent) * known >= percent * (F.col("n_other") + F.col("y_n_other")), F.lit(True)))
+        return both.select(F.col("other").alias("center"), F.col("y_other").alias("other"))
+
+    left = F.least(F.col("n_other") - F.col("shared") - F.col("place"), F.col("y_n_other") - F.col("y_shared") - F.col("y_place"))
+    listed = met.select("center", "other", "n_other", "shared", "changes", "own", "main", F.posexplode("outside").alias("place", "shingle"))
+    # Without a shingle outside, only texts that have nearly all of themselves in the center can be linked.
+    smallest = F.greatest(F.col("least"), F.col("n_other") * percent / 100)
+    inside = met.where((100 + percent) * F.col("shared") >= percent * (F.col("n_other") + smallest)).drop("outside", "least")
+    return pairs(listed, ["center", "shingle"], left).union(pairs(inside, ["center"], F.lit(0))).distinct()
+
+
 def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``documents`` (integer doc_id, text).
 
@@ -133,11 +193,16 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centers = members.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("center"))
     stars = members.join(centers, "bucket").where("center <> doc_id").select("center", F.col("doc_id").alias("other")).distinct()
-    stars = written(compare(sent_whole(written(stars, "stars")), sets, percent), "compared")
-    labels = components(stars.where("linked"), "center", "other")
+    stars = written(meet(sent_whole(written(stars, "stars")), sets, percent), "met")
+    closer = written(closer_centers(stars, percent), "closer")
+    again = stars.join(closer, "center").select(F.col("closer").alias("center"), F.explode(F.array("other", "center")).alias("other"))
+    again = written(again.where("center <> other").distinct(), "again")
+    again = written(meet(sent_whole(again), sets, percent), "met-again")
+    links = stars.where("linked").select("center", "other").union(again.where("linked").select("center", "other"))
+    labels = components(links, "center", "other")
 
     # The open pairs, too, must share a shingle in one more order before their sets are compared.
-    rest = written(remaining_pairs(stars, labels, sets, percent), "rest")
+    rest = written(open_pairs(stars.join(closer, "center", "left_anti").unionByName(again), labels, percent), "rest")
     for end in ("center", "other"):
         rest = rest.join(sets.select(F.col("doc_id").alias(end), F.col("prefix").alias(f"of_{end}")), end)
     rest = written(rest.where(F.arrays_overlap("of_center", "of_other")).select("center", "other"), "fewer-rest")
