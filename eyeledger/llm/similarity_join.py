@@ -145,7 +145,10 @@ def open_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         return both.select(F.col("other").alias("center"), F.col("y_other").alias("other"))
 
     left = F.least(F.col("n_other") - F.col("shared") - F.col("place"), F.col("y_n_other") - F.col("y_shared") - F.col("y_place"))
-    listed = met.select("center", "other", "n_other", "shared", "changes", "own", "main", F.posexplode("outside").alias("place", "shingle"))
+    listed = met.select("center", "other", F.posexplode("outside").alias("place", "shingle"))
+    common = listed.groupBy("center", "shingle").agg(F.count("*").alias("n")).where("n > 1").select("center", "shingle")
+    # Only now, with the few shingles that another text has too, come the longer columns.
+    listed = listed.join(common, ["center", "shingle"]).join(met.drop("outside", "least"), ["center", "other"])
     # Without a shingle outside, only texts that have nearly all of themselves in the center can be linked.
     smallest = F.greatest(F.col("least"), F.col("n_other") * percent / 100)
     inside = met.where((100 + percent) * F.col("shared") >= percent * (F.col("n_other") + smallest)).drop("outside", "least")
