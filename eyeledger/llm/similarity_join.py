@@ -27,7 +27,7 @@ from eyeledger.session import run_folder
 # which all documents go through, and in the second.
 FIRST_REACH, REACH = 5, 15
 # Changes between two texts are kept up to so many times the length of the shortest prefix.
-CHANGES = 6
+CHANGES = 3
 # Ids or pairs of ids that may be sent to all executors at once: 16 MB at most.
 SENT_ROWS = 1_000_000
 
@@ -103,8 +103,13 @@ def meet(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     length = F.floor(F.size("of_other") * (100 - percent) / 100).cast("int") + 1
     sizes = [F.size("of_center").alias("n_center"), F.size("of_other").alias("n_other"), F.size(F.array_intersect("of_center", "of_other")).alias("shared")]
     only = [F.array_sort(F.array_except("of_other", "of_center")).alias("gained"), F.array_except("of_center", "of_other").alias("lost")]
+
+    def short(shingle: Column) -> Column:
+        # Half the size; what these say is confirmed on full sets.
+        return F.pmod(shingle, F.lit(1 << 31)).cast("int")
+
     met = with_sets(pairs, sets).select("center", "other", *sizes, *only, length.alias("length"))
-    changes = F.when(F.size("gained") + F.size("lost") <= CHANGES * F.col("length"), F.concat("gained", "lost"))
+    changes = F.when(F.size("gained") + F.size("lost") <= CHANGES * F.col("length"), F.transform(F.concat("gained", "lost"), short))
     met = met.select("center", "other", "n_center", "n_other", "shared", F.slice("gained", F.lit(1), F.col("length")).alias("outside"), changes.alias("changes"))
     return met.withColumn("linked", (100 + percent) * F.col("shared") >= percent * (F.col("n_center") + F.col("n_other")))
 
