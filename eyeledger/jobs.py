@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eyeledger.params import DEFAULTS, md5_hex
 from eyeledger.plans import (
     bookings,
+    clusters,
     customers,
     geo,
     graph,
@@ -27,6 +28,7 @@ from eyeledger.plans import (
     scopes,
     statistics,
     strategy,
+    trends,
     workbooks,
 )
 from eyeledger.session import run_folder, shared_folder
@@ -680,3 +682,28 @@ def weekly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_city_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _landed(spark, data_dir)
     return customers.age_city_matrix(t.lines, t.customers, t.stores)
+
+
+# ------------------------------------------------------------------ developments over time
+
+
+def age_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return trends.age_city_trend(t.lines, t.customers, t.stores)
+
+
+def spend_fill_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _landed(spark, data_dir)
+    return trends.spend_fill_correlation(t.ad_regions, t.region_cities, t.bookings, t.stores)
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.repurchase_curve(_landed(spark, data_dir).lines)
+
+
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.booking_history(_landed(spark, data_dir).bookings)
+
+
+def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.product_clusters(_landed(spark, data_dir).lines, run_folder(spark, "product_clusters"))

@@ -59,20 +59,38 @@ def read_ad_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Holds the text of a record that doesn't fit the declared schema; NULL in good rows.
+BROKEN = "_broken"
+
+
+def with_broken(schema: StructType) -> StructType:
+    """``schema`` with a last column for the text of records that don't fit it."""
+    return StructType([*schema.fields, StructField(BROKEN, StringType())])
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8"
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8", multi_line: bool = False
 ) -> DataFrame:
-    """A delimited export with a header row, read with a declared schema (never inferred)."""
+    """A delimited export with a header row, read with a declared schema (never inferred).
+
+    ``multi_line`` allows line breaks inside quoted values, at the price of one task per file. A
+    schema from :func:`with_broken` keeps records with missing, extra or mistyped fields.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-    if encoding.upper() != "UTF-8":
+    if multi_line:
+        reader = reader.option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+    elif encoding.upper() != "UTF-8":
         # Non-UTF-8 charsets are decoded per file, not per line split.
         reader = reader.option("multiLine", True)
-    return reader.schema(schema).csv(path)
+    return reader.option("columnNameOfCorruptRecord", BROKEN).schema(schema).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """JSON files (one document per file, or one per line) with a declared schema."""
-    return spark.read.option("multiLine", multi_line).schema(schema).json(path)
+    """JSON files (one document per file, or one per line) with a declared schema.
+
+    A schema from :func:`with_broken` keeps documents that are no JSON or hold mistyped fields.
+    """
+    return spark.read.option("multiLine", multi_line).option("columnNameOfCorruptRecord", BROKEN).schema(schema).json(path)
 
 
 CELL_SCHEMA = "path string, sheet string, row int, col int, value string"

@@ -16,6 +16,7 @@ from eyeledger.plans import (
     reviews_sql,
     statistics_sql,
     strategy_sql,
+    trends_sql,
 )
 from tests.oracle import assert_same, duck
 
@@ -71,6 +72,10 @@ CASES = {
     "enrich_bookings": (jobs.enrich_bookings, landing_sql.ENRICH_BOOKINGS),
     "matrix_history": (jobs.matrix_history, landing_sql.MATRIX_HISTORY),
     "lens_mix_export": (jobs.lens_mix_export, landing_sql.LENS_MIX),
+    "age_city_trend": (jobs.age_city_trend, trends_sql.AGE_CITY_TREND),
+    "spend_fill_correlation": (jobs.spend_fill_correlation, trends_sql.SPEND_FILL_CORRELATION),
+    "repurchase_curve": (jobs.repurchase_curve, trends_sql.REPURCHASE_CURVE),
+    "booking_history": (jobs.booking_history, trends_sql.BOOKING_HISTORY),
     "client_360": (jobs.client_360, persons_sql.CLIENT_360),
     "winback_contacts": (jobs.winback_contacts, persons_sql.WINBACK_CONTACTS),
     "exam_to_order": (jobs.exam_to_order, persons_sql.EXAM_TO_ORDER),
