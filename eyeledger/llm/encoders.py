@@ -203,3 +203,9 @@ class PieceCounter:
 def id_encoder(path: str) -> IdEncoder:
     """The worker's encoder for a file; its cache serves all later tasks."""
     return IdEncoder(path)
+
+
+@lru_cache(maxsize=4)
+def piece_counter(path: str) -> PieceCounter:
+    """The worker's counter for a model; what it has encoded serves all later tasks."""
+    return PieceCounter(path)

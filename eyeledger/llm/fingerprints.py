@@ -134,21 +134,28 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, schema)
 
 
-def find_similar(queries: DataFrame, fingerprinted: DataFrame, least: float = 0.8, bands: int = 32) -> DataFrame:
-    """query_id, doc_id and likeness of all documents at least ``least`` like one of ``queries``.
-
-    Both tables have doc_id and fingerprint. Documents that agree with a query in one band of
-    samples are candidates; the whole fingerprints decide. With 32 bands of 4 samples, one pair in
-    20 million with a likeness of 0.8 agrees in none.
+def count_similar(fingerprinted: DataFrame, asked: str, folder: str, least: float = 0.8, bands: int = 12, width: int = 7) -> DataFrame:
+    """``fingerprinted`` with n_similar: how many other documents have a fingerprint at least ``least`` like a row's own.
+
+    It is counted for the rows that the SQL condition ``asked`` picks, against all rows, and null in the
+    others. Documents with equal fingerprints count each other but are searched as one. Those that
+    agree with an asked one in all ``width`` samples of a band are candidates; the whole fingerprints decide.
+    With 12 bands of 7 samples, 94 % of the pairs with a likeness of exactly 0.8 agree in one, and more
+    of the others. Rows without a fingerprint get null. The new ``folder`` gets one row per fingerprint.
     """
-    width = 2 * SAMPLES // bands
-
-    def banded(rows: DataFrame) -> DataFrame:
-        parts = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.substring("fingerprint", b * width + 1, F.lit(width))))
-        return rows.select("doc_id", "fingerprint", F.explode(parts).alias("band"))
-
-    asked = banded(queries.where("fingerprint IS NOT NULL")).select(F.col("doc_id").alias("query_id"), F.col("fingerprint").alias("asked"), "band")
-    pairs = asked.join(banded(fingerprinted), "band").where("query_id <> doc_id").drop("band").distinct()
-    samples = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 1), F.lit(2))
-    same = F.filter(samples, lambda i: F.substring("asked", i, F.lit(2)) == F.substring("fingerprint", i, F.lit(2)))
-    return pairs.select("query_id", "doc_id", (F.size(same) / SAMPLES).alias("likeness")).where(F.col("likeness") >= least)
+    is_asked = F.coalesce(F.expr(asked), F.lit(False)) & F.col("fingerprint").isNotNull()
+    prints = fingerprinted.where("fingerprint IS NOT NULL").groupBy(F.unhex("fingerprint").alias("print"))
+    prints = prints.agg(F.count(F.lit(1)).alias("n"), F.max(is_asked).alias("asked")).withColumn("key", F.xxhash64("print"))
+    prints.write.option("compression", "zstd").parquet(folder)
+    prints = fingerprinted.sparkSession.read.schema(prints.schema).parquet(folder)
+    # Samples are dealt to bands in order. Only two hashes a band are shuffled, not the fingerprints.
+    parts = F.array(*(F.xxhash64(F.lit(b), F.substring("print", b * width + 1, width)) for b in range(bands)))
+    questions = prints.where("asked").select(F.col("key").alias("asking"), F.explode(parts).alias("band"))
+    pairs = questions.join(prints.select("key", F.explode(parts).alias("band")), "band").select("asking", "key").distinct()
+    own = prints.where("asked").select(F.col("key").alias("asking"), F.col("print").alias("own"))
+    compared = pairs.join(own, "asking").join(prints.select("key", "print", "n"), "key")
+    places = F.sequence(F.lit(1), F.lit(SAMPLES))
+    same = F.size(F.filter(places, lambda i: F.substring("own", i, F.lit(1)) == F.substring("print", i, F.lit(1))))
+    found = compared.where(same >= least * SAMPLES).groupBy("own").agg((F.sum("n") - 1).alias("n_similar"))
+    answered = fingerprinted.where(is_asked).withColumn("own", F.unhex("fingerprint")).join(found, "own", "left").drop("own")
+    return answered.unionByName(fingerprinted.where(~is_asked).withColumn("n_similar", F.lit(None).cast("long")))

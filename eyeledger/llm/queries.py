@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eyeledger.llm.archives import read_archives, write_archives
-from eyeledger.llm.fingerprints import compare_with_edits
+from eyeledger.llm.fingerprints import compare_with_edits, count_similar
 from eyeledger.llm.language import fit, identify
 from eyeledger.llm.mixing import mix
 from eyeledger.llm.near_duplicates import group_near_duplicates
@@ -105,5 +105,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of a copy edited with text of the next one."""
-    return compare_with_edits(documents(spark, folder))
+    """Fingerprints of every document and of a copy edited with text of the next one.
+
+    For every twentieth doc_id, n_similar counts the other documents with a like fingerprint.
+    """
+    out = run_folder(spark, "fingerprints")
+    compared = compare_with_edits(documents(spark, folder))
+    compared.write.option("compression", "zstd").parquet(f"{out}/documents")
+    stored = spark.read.schema(compared.schema).parquet(f"{out}/documents")
+    return count_similar(stored, "doc_id % 20 = 0", f"{out}/prints")

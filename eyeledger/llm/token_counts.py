@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eyeledger.llm.encoders import CACHED_LENGTH, PieceCounter, slices
+from eyeledger.llm.encoders import CACHED_LENGTH, PieceCounter, piece_counter, slices
 
 
 def frequent_pieces(documents: DataFrame, size: int = 20_000) -> list[str]:
@@ -43,10 +43,10 @@ def count_tokens(documents: DataFrame, model: str, limit: int = 4096, table_size
     """
     pieces = frequent_pieces(documents, table_size)
     table = documents.sparkSession.sparkContext.broadcast(dict(zip(pieces, PieceCounter(model).rare(pieces), strict=True)))
-    counters: dict[str, PieceCounter] = {}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = counters.setdefault(model, PieceCounter(model, table.value))
+        counter = piece_counter(model)
+        counter.frequent = table.value
         for batch in batches:
             for first, texts in slices(pc.fill_null(batch.column(1), "")):
                 yield pa.record_batch(

@@ -17,7 +17,7 @@ from corpus_pipeline import known_languages
 from eyeledger.llm.archives import CHUNK, base32, read_archives, write_archives
 from eyeledger.llm.components import components
 from eyeledger.llm.elias_fano import EliasFano, encode
-from eyeledger.llm.fingerprints import SAMPLES, compare_with_edits, find_similar, fingerprints
+from eyeledger.llm.fingerprints import SAMPLES, compare_with_edits, count_similar, fingerprints
 from eyeledger.llm.language import fit, identify
 from eyeledger.llm.mixing import mix, mixed_documents
 from eyeledger.llm.near_duplicates import group_near_duplicates
@@ -291,6 +291,29 @@ def test_fingerprints_follow_edits(table, empty, rows):
 
     wanted = {d: hashlib.sha256(t.encode()).hexdigest() for d, t in edited.items() if d != rows[0][0]}
     assert {r["doc_id"]: r["edited_sha256"] for r in got.collect() if r["doc_id"] in wanted} == wanted
-    twins = find_similar(got.where(F.col("doc_id") == rows[0][0]).limit(1), got).select("doc_id").distinct().collect()
-    assert rows[68][0] in {r["doc_id"] for r in twins}
     assert compare_with_edits(empty).count() == 0
+
+
+def test_similar_fingerprints_are_counted_against_all_rows(spark, empty):
+    draw = np.random.default_rng(3)
+    texts = []
+    for _ in range(60):
+        text = "".join(draw.choice(list("abcdefghij klmnop"), 400))
+        for changes in (0, 0, 2, 5, 9, 14):
+            letters = list(text)
+            for at in draw.integers(0, len(text), changes):
+                letters[at] = "z"
+            texts.append("".join(letters))
+    texts += ["", "", "a", "b"]
+    prints = fingerprints(texts)
+    table = spark.createDataFrame([(i, p.tobytes().hex()) for i, p in enumerate(prints)] + [(None, None), (2, None)], "doc_id long, fingerprint string")
+    found = count_similar(table, "doc_id % 2 = 0", run_folder(spark, "test-prints")).collect()
+    assert len(found) == len(texts) + 2
+    counted = {r["doc_id"]: r["n_similar"] for r in found if r["fingerprint"]}
+    exact = [int(((prints == p).mean(axis=1) >= 0.8).sum()) - 1 for p in prints]
+    assert all(counted[i] is None for i in range(1, len(texts), 2))
+    asked = range(0, len(texts), 2)
+    assert all(counted[i] <= exact[i] for i in asked)
+    assert sum(counted[i] for i in asked) >= 0.9 * sum(exact[i] for i in asked) > 100
+    assert counted[360] == 1
+    assert count_similar(compare_with_edits(empty), "doc_id = 1", run_folder(spark, "test-prints")).count() == 0
