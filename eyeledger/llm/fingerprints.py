@@ -19,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eyeledger.llm.encoders import slices
+from eyeledger.llm.encoders import release_memory, slices
 from eyeledger.llm.near_duplicates import mix
 from eyeledger.llm.ranges import cut_points, range_of
 
 SAMPLES = 128
 CLASSES = 64
 PERIOD = 1 << 14
-SLICE = 8 << 20
+SLICE = 3 << 20
 
 
 @lru_cache(maxsize=1)
@@ -111,6 +111,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                 documents = ([waiting] if waiting else []) + list(zip(*part, strict=True))
                 waiting = documents[-1]
                 yield compared(documents[:-1], documents[1:])
+            release_memory()
         if waiting:
             yield compared([waiting], [waiting])
 
