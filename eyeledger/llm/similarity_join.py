@@ -1,16 +1,14 @@
-"""A join of documents with similar sets of word shingles, by filters over several orders of shingles.
-
-Put all shingles of the corpus into one order. Two sets that share most of their members then share
-some among the first few of either, its prefix; and the more members a longer prefix takes in, the
-more of them are shared. This holds for any order. So a document stays a candidate only if enough
-of its prefix occurs in other candidates' prefixes under each of several unrelated orders. Documents
-that merely quote a common passage fail early, at the cost of a fraction of their shingles. Full
-sets are compared for the rest alone.
+"""A join of documents with similar sets of word shingles, by parts that similar sets have in common.
+
+Cut the range of shingle hashes into more parts than two linked sets have differences. Then the sets
+agree in whole parts, of about (200 / (100 - percent)) / 2 shingles each. Documents that merely quote a
+common passage hardly ever agree in one, for its other shingles differ. Texts that agree in a part form a
+bucket. All of a bucket are compared with one of them, its center, and pairs that this leaves open are
+found by what they share besides it. Full sets confirm every link.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,31 +18,61 @@ from pyspark.sql import functions as F
 
 from eyeledger.llm.components import components
 from eyeledger.llm.encoders import release_memory, slices
-from eyeledger.llm.near_duplicates import SLICE_BYTES, compare, full_sets, mix, shingle_sets, with_sets
+from eyeledger.llm.near_duplicates import HASH_BITS, SLICE_BYTES, compare, full_sets, mix, shingle_sets, with_sets
 from eyeledger.session import run_folder
 
-# How far prefixes reach beyond the shortest possible ones, in percent of a set: in the first order,
-# which all documents go through, and in the second.
-FIRST_REACH, REACH = 5, 15
+# Sets are cut alike if their sizes are in one class; its largest size is about so many times its smallest.
+CLASS_WIDTH = 1.35
+# Spare parts, one for so many differences, so that an empty part does not count as agreement.
+DIFFERENCES_PER_SPARE = 16
 # Changes between two texts are kept up to so many times the length of the shortest prefix.
 CHANGES = 3
 # Ids or pairs of ids that may be sent to all executors at once: 16 MB at most.
 SENT_ROWS = 1_000_000
 
 
-def prefix_length(size, percent: int, reach: int):
-    """Members in the prefix of a set: those that may be missing in a similar set, and :func:`shared_least` more."""
-    return size * (100 - percent) // 100 + size * reach // 100 + 1
+def size_limits(largest: int, percent: int) -> np.ndarray:
+    """The smallest size of each class up to ``largest`` and of two more. Linked sets are in one class or in neighbours."""
+    limits = [1]
+    while len(limits) < 3 or limits[-3] <= largest:
+        limits.append(max(limits[-1] + 1, int(limits[-1] * CLASS_WIDTH), -(-limits[-1] * 100 // percent)))
+    return np.array(limits)
+
 
+def part_keys(hashes: np.ndarray, texts_of: np.ndarray, count: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each text's parts, one text after the other, and how many each text has. Linked texts share a key.
 
-def shared_least(size: Column, percent: int, reach: int) -> Column:
-    """Members of a set's prefix that any similar set has in its own; that set may be smaller."""
-    smaller = F.ceil(size * percent / 100)
-    return F.floor(smaller * reach / 100) + 1
+    A set that is large enough for a link to the next class has keys of both. Of D + s parts, sets with D
+    differences agree in s at least. If a set has s empty parts, these could be all; so it also gets
+    a key for each of its first shingles, one of which any linked set has among its own first.
+    """
+    sizes = np.bincount(texts_of, minlength=count)
+    limits = size_limits(int(sizes.max(initial=1)), percent)
+    own = np.searchsorted(limits, sizes, side="right") - 1
+    # A smaller set has no room for a difference: its only links are to equal sets.
+    able = sizes >= -(-percent // max(1, 100 - percent))
+    firsts = np.cumsum(sizes) - sizes
+    keys, owners = [], []
+    for classes, chosen in ((own, able), (own + 1, able & (100 * sizes >= percent * limits[own + 1]))):
+        differences = 2 * (limits[classes + 1] - 1) * (100 - percent) // (100 + percent) if len(classes) else classes
+        spare = 1 + differences // DIFFERENCES_PER_SPARE
+        picked = np.flatnonzero(chosen[texts_of])
+        found, of = hashes[picked], texts_of[picked]
+        parts = ((found >> np.uint64(HASH_BITS - 32)) * (differences + spare)[of].astype(np.uint64)) >> np.uint64(32)
+        starts = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(parts.astype(np.int64), prepend=-1) != 0))
+        named = mix((classes[of[starts]].astype(np.uint64) << np.uint64(32)) + parts[starts])
+        keys.append(mix(named + np.add.reduceat(mix(found), starts)) if len(starts) else named)
+        owners.append(of[starts])
+        sparse = chosen & (differences + spare - np.bincount(of[starts], minlength=count) >= spare)
+        first = sparse[of] & (picked - firsts[of] <= (sizes * (100 - percent) // 100)[of])
+        keys.append(mix(found[first] + (classes[of[first]].astype(np.uint64) << np.uint64(HASH_BITS))))
+        owners.append(of[first])
+    owners = np.concatenate(owners)
+    return np.concatenate(keys)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=count)
 
 
 def summarise(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, two 64-bit digests of the shingle set, and its prefix in the order of hashes."""
+    """doc_id, n_shingles, two 64-bit digests of the shingle set, and the keys of its parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,32 +82,22 @@ def summarise(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 sums = [np.zeros(len(texts), np.uint64) for _ in range(2)]
                 for n, total in enumerate(sums):
                     np.add.at(total, texts_of, mix(hashes * np.uint64(2) + np.uint64(n)))
-                lengths = np.minimum(sizes, prefix_length(sizes, percent, FIRST_REACH))
-                places = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                prefixes = pa.array(hashes[places < np.repeat(lengths, sizes)].view(np.int64))
+                keys, lengths = part_keys(hashes, texts_of, len(texts), percent)
                 ends = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+                parts = pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))
                 yield pa.record_batch(
-                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(ends, prefixes)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix"],
+                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), parts],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "parts"],
                 )
         release_memory()
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>")
-
-
-def passing(prefixes: DataFrame, percent: int, reach: int) -> DataFrame:
-    """doc_id of the rows (doc_id, n_shingles, prefix) that share enough of their prefix with other rows."""
-    members = prefixes.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    common = members.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    counted = members.join(common, "shingle").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shared"))
-    return counted.where(F.col("shared") >= shared_least(F.col("n_shingles"), percent, reach)).select("doc_id")
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>")
 
 
-def in_order(order: int, percent: int, reach: int) -> Column:
-    """The prefix of ``shingles`` in another order of all shingles, as hashes."""
-    hashed = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s, F.lit(order))))
-    size = F.size("shingles")
-    return F.slice(hashed, F.lit(1), (F.floor(size * (100 - percent) / 100) + F.floor(size * reach / 100) + 1).cast("int"))
+def other_prefix(percent: int) -> Column:
+    """The first of ``shingles`` in another order of all shingles, as hashes. Linked sets share one of them."""
+    hashed = F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s)))
+    return F.slice(hashed, F.lit(1), (F.floor(F.size("shingles") * (100 - percent) / 100) + 1).cast("int"))
 
 
 def sent_whole(ids: DataFrame) -> DataFrame:
@@ -87,13 +105,6 @@ def sent_whole(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
 
 
-def size_classes(size: Column, percent: int) -> Column:
-    """Two neighbouring classes of set sizes; sets similar enough in size have one in common."""
-    step = math.log(100 / min(percent, 99.9)) * (1 + 1e-9)
-    lower = F.floor(F.log(size) / F.lit(step))
-    return F.array(lower, lower + 1)
-
-
 def meet(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (center, other) with the sizes of both sets, what they share and whether that links them.
 
@@ -180,24 +191,16 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     summaries = written(summarise(texts, words, percent), "summaries")
     same_set = ["n_shingles", "set_a", "set_b"]
     whole = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = whole.groupBy(*same_set).agg(F.min(F.struct("doc_id", "prefix")).alias("first")).select(*same_set, "first.*")
+    first = whole.groupBy(*same_set).agg(F.min(F.struct("doc_id", "parts")).alias("first")).select(*same_set, "first.*")
     first = written(first, "distinct")
 
-    # A smaller set has no room for a difference: its only links are to equal sets.
-    able = first.where(F.col("n_shingles") >= -(-percent // max(1, 100 - percent)))
-    candidates = written(passing(able, percent, FIRST_REACH), "candidates")
-    sets = full_sets(texts.join(sent_whole(candidates), "doc_id").dropDuplicates(["doc_id"]), words)
-    sets = written(sets.withColumn("prefix", in_order(1, percent, REACH)), "sets")
-    candidates = written(passing(sets.select("doc_id", F.size("shingles").alias("n_shingles"), "prefix"), percent, REACH), "fewer-candidates")
-    sets = written(sets.join(sent_whole(candidates), "doc_id").select("doc_id", "shingles", in_order(2, percent, 0).alias("prefix")), "fewer-sets")
-
-    # Every link's two ends share a shingle of their shortest prefixes, and a size class. All that share both are
-    # compared with one of them, their center; pairs that this leaves open are found by what they share besides it.
-    size = F.size("shingles")
-    shortest = F.slice("shingles", F.lit(1), (F.floor(size * (100 - percent) / 100) + 1).cast("int"))
-    members = sets.select("doc_id", size_classes(size, percent).alias("classes"), F.explode(shortest).alias("shingle"))
-    members = members.select("doc_id", F.explode("classes").alias("class"), "shingle").select("doc_id", F.xxhash64("class", "shingle").alias("bucket"))
+    # All texts with a part in common are compared with one of them, their center; pairs that this leaves open are
+    # found by what they share besides it.
+    members = first.select("doc_id", F.explode("parts").alias("bucket")).repartition("bucket")
     members = written(members.join(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"), "members")
+    candidates = written(members.select("doc_id").distinct(), "candidates")
+    sets = full_sets(texts.join(sent_whole(candidates), "doc_id").dropDuplicates(["doc_id"]), words)
+    sets = written(sets.withColumn("prefix", other_prefix(percent)), "sets")
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centers = members.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("center"))
     stars = members.join(centers, "bucket").where("center <> doc_id").select("center", F.col("doc_id").alias("other")).distinct()
@@ -209,7 +212,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links = stars.where("linked").select("center", "other").union(again.where("linked").select("center", "other"))
     labels = components(links, "center", "other")
 
-    # The open pairs, too, must share a shingle in one more order before their sets are compared.
+    # The open pairs must share a shingle of their first ones in another order before their sets are compared.
     rest = written(open_pairs(stars.join(closer, "center", "left_anti").unionByName(again), labels, percent), "rest")
     for end in ("center", "other"):
         rest = rest.join(sets.select(F.col("doc_id").alias(end), F.col("prefix").alias(f"of_{end}")), end)

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from eyeledger.llm.similarity_join import join_similar
+from eyeledger.llm.similarity_join import join_similar, part_keys
 
 SCHEMA = "doc_id long, text string, prefix string"
 
@@ -67,3 +68,25 @@ def test_rows_without_doc_id_and_no_rows(spark):
     table = spark.createDataFrame([(None, "a b c d", None), (5, "a b c d", None), (None, "x", None)], SCHEMA)
     assert sorted(map(tuple, join_similar(table, 3, 90).collect()), key=str) == [(5, 2, 5), (None, 1, None), (None, 2, 5)]
     assert join_similar(table.where("false")).collect() == []
+
+
+def test_similar_sets_share_a_part_and_quotes_do_not():
+    draw = np.random.default_rng(6)
+
+    def keys(sets):
+        found, lengths = part_keys(np.concatenate([np.sort(s) for s in sets]), np.repeat(np.arange(len(sets)), list(map(len, sets))), len(sets), 90)
+        return [set(k.tolist()) for k in np.split(found, np.cumsum(lengths)[:-1])]
+
+    def hashes(n):
+        return draw.integers(0, 1 << 48, n, dtype=np.uint64)
+
+    for size in [*range(9, 60), 134, 135, 150, 181, 182, 1000, 5000]:
+        for _ in range(20):
+            base = hashes(size)
+            lost = draw.integers(0, size // 10 + 1)
+            gained = max(0, (100 * (size - lost) - 90 * size) // 90)  # as many as a link allows
+            one, other = keys([base, np.concatenate([base[lost:], hashes(gained)])])
+            assert one & other
+    passage = hashes(100)
+    quotes = keys([np.concatenate([passage, hashes(100)]) for _ in range(200)])
+    assert sum(bool(a & b) for i, a in enumerate(quotes) for b in quotes[:i]) < 200  # of 19,900 pairs
