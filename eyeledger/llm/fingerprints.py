@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eyeledger.llm.encoders import release_memory, slices
@@ -135,6 +136,28 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, schema)
 
 
+def similar_pairs(prints: DataFrame, least: float, bands: int, width: int) -> DataFrame:
+    """own, print and n: each asked fingerprint with every one alike that agrees with it in a band, itself included.
+
+    ``prints`` has distinct fingerprints (print), their key, n and asked. However many bands two of them agree in,
+    the join makes one row of them, and none if they are not alike.
+    """
+
+    def band(of: str, number: int) -> Column:
+        return F.substring(of, number * width + 1, width)
+
+    # Samples are dealt to bands in order. At first only the hash of each band is shuffled, not the fingerprints.
+    parts = F.posexplode(F.array(*(F.xxhash64(F.lit(b), band("print", b)) for b in range(bands)))).alias("at", "band")
+    wanted = prints.where("asked").select(parts).select("band").distinct()
+    met = prints.select("key", parts).join(wanted, "band", "left_semi").join(prints, "key")
+    questions = met.where("asked").select("band", "at", F.col("print").alias("own"))
+    earlier = [(F.col("at") > b) & (band("own", b) == band("print", b)) for b in range(bands - 1)]
+    places = F.sequence(F.lit(1), F.lit(SAMPLES))
+    same = F.size(F.filter(places, lambda i: F.substring("own", i, F.lit(1)) == F.substring("print", i, F.lit(1))))
+    pairs = questions.join(met.select("band", "print", "n"), "band")
+    return pairs.where(~reduce(or_, earlier, F.lit(False)) & (same >= least * SAMPLES)).select("own", "print", "n")
+
+
 def count_similar(fingerprinted: DataFrame, asked: str, folder: str, least: float = 0.8, bands: int = 12, width: int = 7) -> DataFrame:
     """``fingerprinted`` with n_similar: how many other documents have a fingerprint at least ``least`` like a row's own.
 
@@ -149,14 +172,6 @@ def count_similar(fingerprinted: DataFrame, asked: str, folder: str, least: floa
     prints = prints.agg(F.count(F.lit(1)).alias("n"), F.max(is_asked).alias("asked")).withColumn("key", F.xxhash64("print"))
     prints.write.option("compression", "zstd").parquet(folder)
     prints = fingerprinted.sparkSession.read.schema(prints.schema).parquet(folder)
-    # Samples are dealt to bands in order. Only two hashes a band are shuffled, not the fingerprints.
-    parts = F.array(*(F.xxhash64(F.lit(b), F.substring("print", b * width + 1, width)) for b in range(bands)))
-    questions = prints.where("asked").select(F.col("key").alias("asking"), F.explode(parts).alias("band"))
-    pairs = questions.join(prints.select("key", F.explode(parts).alias("band")), "band").select("asking", "key").distinct()
-    own = prints.where("asked").select(F.col("key").alias("asking"), F.col("print").alias("own"))
-    compared = pairs.join(own, "asking").join(prints.select("key", "print", "n"), "key")
-    places = F.sequence(F.lit(1), F.lit(SAMPLES))
-    same = F.size(F.filter(places, lambda i: F.substring("own", i, F.lit(1)) == F.substring("print", i, F.lit(1))))
-    found = compared.where(same >= least * SAMPLES).groupBy("own").agg((F.sum("n") - 1).alias("n_similar"))
+    found = similar_pairs(prints, least, bands, width).groupBy("own").agg((F.sum("n") - 1).alias("n_similar"))
     answered = fingerprinted.where(is_asked).withColumn("own", F.unhex("fingerprint")).join(found, "own", "left").drop("own")
     return answered.unionByName(fingerprinted.where(~is_asked).withColumn("n_similar", F.lit(None).cast("long")))

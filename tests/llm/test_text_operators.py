@@ -17,7 +17,7 @@ from corpus_pipeline import known_languages
 from eyeledger.llm.archives import CHUNK, base32, read_archives, write_archives
 from eyeledger.llm.components import components
 from eyeledger.llm.elias_fano import EliasFano, encode
-from eyeledger.llm.fingerprints import SAMPLES, compare_with_edits, count_similar, fingerprints
+from eyeledger.llm.fingerprints import SAMPLES, compare_with_edits, count_similar, fingerprints, similar_pairs
 from eyeledger.llm.language import fit, identify
 from eyeledger.llm.mixing import mix, mixed_documents
 from eyeledger.llm.near_duplicates import group_near_duplicates
@@ -317,3 +317,16 @@ def test_similar_fingerprints_are_counted_against_all_rows(spark, empty):
     assert sum(counted[i] for i in asked) >= 0.9 * sum(exact[i] for i in asked) > 100
     assert counted[360] == 1
     assert count_similar(compare_with_edits(empty), "doc_id = 1", run_folder(spark, "test-prints")).count() == 0
+
+
+def test_like_fingerprints_meet_once(spark):
+    draw = np.random.default_rng(9)
+    base = draw.integers(1, 200, SAMPLES)
+    near = [base.copy() for _ in range(60)]
+    for n, print_ in enumerate(near):
+        print_[draw.choice(SAMPLES, n // 2, replace=False)] = 200 + n % 50
+    rows = [(i, bytes(p.astype(np.uint8).tolist()), 1, i % 3 == 0) for i, p in enumerate(near) if i != 1]
+    pairs = similar_pairs(spark.createDataFrame(rows, "key long, print binary, n long, asked boolean"), 0.8, 12, 7).collect()
+    found = [(bytes(r["own"]), bytes(r["print"])) for r in pairs]
+    alike = {(a, b) for _, a, _, asked in rows if asked for _, b, _, _ in rows if sum(x == y for x, y in zip(a, b)) >= 0.8 * SAMPLES}
+    assert len(found) == len(set(found)) and set(found) <= alike and len(found) >= 0.9 * len(alike) > 100
