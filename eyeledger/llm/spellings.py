@@ -8,7 +8,6 @@ edit matrix are kept, and a prefix that is more than one edit away ends the sear
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -25,6 +24,8 @@ from eyeledger.session import run_folder
 BETWEEN_WORDS = "[^A-Za-zÀ-ÿ]+"
 LAST_CHARACTER = "\U0010ffff"
 HELD_WORDS = 500_000
+# A row of the edit matrix without a way to end at one edit.
+FAR = (2, 2, 2)
 SLICE_BYTES = 8 << 20
 
 
@@ -58,15 +59,18 @@ def next_row(row: tuple[int, int, int], depth: int, character: str, word: str) -
     A row has the edits that turn the first ``depth`` characters of another text into the first
     ``depth`` - 1, ``depth`` and ``depth`` + 1 of ``word``.
     """
-    new = [2, 2, 2]
-    for at in range(3):
-        length = depth - 1 + at
-        if length == 0:
-            new[at] = min(2, depth)
-        elif length <= len(word):
-            left, above = new[at - 1] if at else 2, row[at + 1] if at < 2 else 2
-            new[at] = min(row[at] + (word[length - 1] != character), left + 1, above + 1, 2)
-    return tuple(new)
+    before, same, after = row
+    size = len(word)
+    one = two = three = 2
+    if depth == 1:
+        one = 1
+    elif depth <= size + 1:
+        one = min(before + (word[depth - 2] != character), same + 1)
+    if depth <= size:
+        two = min(same + (word[depth - 1] != character), one + 1, after + 1)
+        if depth < size:
+            three = min(after + (word[depth] != character), two + 1)
+    return one if one < 2 else 2, two if two < 2 else 2, three if three < 2 else 2
 
 
 def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
@@ -75,15 +79,22 @@ def one_edit_apart(words: list[str]) -> Iterator[tuple[int, int]]:
         rows, before, at = [(2, 0, 1 if word else 2)], "", place + 1
         while at < len(words):
             text = words[at]
-            del rows[len(os.path.commonprefix((before, text))) + 1 :]
-            while len(rows) <= len(text) and min(rows[-1]) < 2:
-                rows.append(next_row(rows[-1], len(rows), text[len(rows) - 1], word))
-            if min(rows[-1]) == 2:
+            shared = 0
+            for a, b in zip(before, text):
+                if a != b:
+                    break
+                shared += 1
+            del rows[shared + 1 :]
+            row = rows[-1]
+            while len(rows) <= len(text) and row != FAR:
+                row = next_row(row, len(rows), text[len(rows) - 1], word)
+                rows.append(row)
+            if row == FAR:
                 # So is every text with this prefix.
                 at = bisect_left(words, text[: len(rows) - 1] + LAST_CHARACTER, at + 1)
             else:
                 last = len(word) - len(text) + 1
-                if 0 <= last <= 2 and rows[-1][last] == 1:
+                if 0 <= last <= 2 and row[last] == 1:
                     yield place, at
                 at += 1
             before = text
