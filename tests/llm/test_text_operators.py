@@ -22,7 +22,7 @@ from eyeledger.llm.language import fit, identify
 from eyeledger.llm.mixing import mix, mixed_documents
 from eyeledger.llm.near_duplicates import group_near_duplicates
 from eyeledger.llm.packing import assign, pack
-from eyeledger.llm.quality import add_text_rules, judge
+from eyeledger.llm.quality import PIECE, add_text_rules, judge, ngrams
 from eyeledger.llm.sharding import shard_rows
 from eyeledger.llm.token_counts import count_tokens
 from eyeledger.llm.token_files import TokenReader, read_token_files, write_token_files
@@ -213,6 +213,14 @@ def test_quality_reads_whole_words(spark):
     assert {r["doc_id"] for r in judge(table, trusted).where("kept").collect()} == good
 
 
+def test_ngrams_of_pieces_are_those_of_whole_texts(spark):
+    texts = [None, "", *["aé\n日𝄞 b"[i % 7 :] + "xyz0123456789" * 4 for i in range(7)], "abcdefg hij" * 9]
+    texts += [("q w\të😀" * 20)[:n] for n in range(1, 3 * PIECE + 3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = Counter(map(tuple, ngrams(table, doc_id=F.col("doc_id")).collect()))
+    assert got == Counter((d, t[i : i + 3]) for d, t in enumerate(texts) if t for i in range(len(t) - 2))
+
+
 def test_near_duplicates_equal_all_pairs(table, empty, rows):
     texts = dict((r[0], r[1] or "") for r in rows)
 
